@@ -64,19 +64,21 @@ def file_stem(path: Column) -> Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
-def date_from_report_name(path: Column) -> Column:
-    """Test date written as ``<x>_<M>_<D>_<Y>`` in a report's file name, else NULL.
+# A report stem whose underscore-separated parts two to four are all digits:
+# ``<x>_<M>_<D>_<Y>`` with any further ``_`` parts after them.
+REPORT_STEM = r"^[^_]*_([0-9]+)_([0-9]+)_([0-9]+)(?:_.*)?$"
 
-    Parts two to four of the underscore-split stem must be wholly digits; a year
-    under 50 means 20xx, 50 to 99 means 19xx, larger years are taken as they are.
-    """
-    parts = F.split(file_stem(path), "_")
 
-    def part(i: int) -> Column:
-        p = F.try_element_at(parts, F.lit(i))
-        return F.when(p.rlike(r"^\d+$"), p.try_cast("int"))
+def date_from_stem(stem: Column) -> Column:
+    """Test date written as ``<x>_<M>_<D>_<Y>`` in a report's file stem, else NULL.
 
-    m, d, y = part(2), part(3), part(4)
+    A year under 50 means 20xx, 50 to 99 means 19xx, larger years are taken
+    as they are; impossible dates give NULL.
+    """
+    m, d, y = (F.regexp_extract(stem, REPORT_STEM, i).try_cast("int") for i in (1, 2, 3))
     year = F.when(y < 50, y + 2000).when(y < 100, y + 1900).otherwise(y)
-    ok = (F.size(parts) >= 4) & m.isNotNull() & d.isNotNull() & year.isNotNull()
-    return F.when(ok, iso_date_text(year, m, d)).try_cast("date")
+    return F.when(stem.rlike(REPORT_STEM), iso_date_text(year, m, d)).try_cast("date")
+
+
+def date_from_report_name(path: Column) -> Column:
+    return date_from_stem(file_stem(path))

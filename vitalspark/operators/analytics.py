@@ -157,8 +157,14 @@ def summary_metrics(daily: DataFrame, keys=("subject_id",)) -> DataFrame:
 
 
 def shown(value: Column, decimals: int) -> Column:
-    """A mean as plain decimal text with fixed decimals, 'N/A' when missing."""
-    return F.coalesce(F.format_string(f"%.{decimals}f", value), F.lit("N/A"))
+    """A mean as plain decimal text with fixed decimals, 'N/A' when missing.
+
+    The mean is first snapped to 9 decimals, so the last-bit noise of a
+    parallel sum cannot push a value across a rounding half; halves round
+    away from zero.
+    """
+    rounded = F.round(F.round(value, 9), decimals)
+    return F.when(value.isNull(), F.lit("N/A")).otherwise(F.format_string(f"%.{decimals}f", rounded))
 
 
 def format_output(summary: DataFrame, keys=("subject_id",)) -> DataFrame:
@@ -192,8 +198,10 @@ def _fit(pairs: DataFrame, keys, x: str, y: str, min_pairs: int) -> DataFrame:
         F.min(xs).alias("x_min"), F.max(xs).alias("x_max"))
     stats = stats.where(F.col("n") >= min_pairs)
     sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
-    r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Clamped to [-1, 1] against rounding; greatest/least skip NULLs, so the
+    # clamp stays inside the defined case.
+    r = F.when((sxx > 0) & (syy > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
     slope = F.when(sxx > 0, sxy / sxx)
     return stats.select(*keys, "n", "sxx", "syy", "sxy", "mx", "my", "x_min", "x_max",
                         r.alias("r"), slope.alias("slope"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions import labtext as lt
-from vitalspark.functions.dates import date_from_report_name
+from vitalspark.functions.dates import date_from_stem, file_stem
 from vitalspark.functions.text import strip
 
 LINE_KEY = ("file", "page_no", "line_no")
@@ -21,10 +21,10 @@ LINE_KEY = ("file", "page_no", "line_no")
 
 def report_date(pages: DataFrame) -> DataFrame:
     """Test date of each report: M_D_Y in its file name, else its mtime's date."""
-    files = pages.groupBy("file").agg(F.max("mtime").alias("mtime"))
-    named = date_from_report_name(F.col("file"))
-    return files.select("file", F.coalesce(named, F.to_date("mtime")).alias("test_date"),
-                        named.isNotNull().alias("from_name"))
+    files = (pages.groupBy("file").agg(F.max("mtime").alias("mtime"))
+             .withColumn("named", date_from_stem(file_stem(F.col("file")))))
+    return files.select("file", F.coalesce("named", F.to_date("mtime")).alias("test_date"),
+                        F.col("named").isNotNull().alias("from_name"))
 
 
 def report_lines(pages: DataFrame) -> DataFrame:

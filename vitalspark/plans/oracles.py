@@ -16,5 +16,8 @@ def reference_sql() -> dict[str, str]:
     folder = resources.files("vitalspark.plans").joinpath("sql")
     for item in sorted(folder.iterdir(), key=lambda p: p.name):
         if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text().format(**sql_params())
+            text = item.read_text()
+            for key, value in sql_params().items():
+                text = text.replace("{" + key + "}", value)
+            out[item.name[:-4]] = text
     return out

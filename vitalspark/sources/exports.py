@@ -82,8 +82,10 @@ def missing_columns(export_files: DataFrame) -> DataFrame:
 
 
 def header_ok(source: Column, header: Column) -> Column:
-    """True when the header names every column its source requires."""
-    return F.coalesce(F.size(missing_required(source, header)) == 0, F.lit(False))
+    """True when the header names every column its source requires (a NULL
+    header names none)."""
+    return header.isNotNull() & F.coalesce(F.size(missing_required(source, header)) == 0,
+                                           F.lit(False))
 
 
 def _target(source: Column, name: Column) -> Column:
