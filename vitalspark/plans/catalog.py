@@ -13,15 +13,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.functions import labtext as lt
 from vitalspark.operators import analytics as an
 from vitalspark.operators import cleaning, daily, lab_analytics as la, labs, loads, quality
 from vitalspark.plans import defaults as d
-from vitalspark.plans import refresh
+from vitalspark.plans import export, history, refresh
 from vitalspark.schemas import (ACTIVITY_TABLE, ACTIVITY_TYPES, BODY_TABLE, BODY_TYPES,
                                 NUTRITION_TABLE, NUTRITION_TYPES)
 from vitalspark.session import run_folder
-from vitalspark.sources import exports
+from vitalspark.sources import exports, reports, snapshots
 from vitalspark.sources.store import write_table
 from vitalspark.tables import Tables
 
@@ -31,10 +30,13 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def output_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where a load writes: the work folder, per input folder, query and load time."""
+    """Where a query writes: the shared work folder, per application, input
+    folder, query and load time.  Within one application a rerun replaces
+    its own earlier output; separate applications never share a folder."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     stamp = d.LOAD_TS.replace(" ", "T").replace(":", "")
-    return run_folder(spark, "tables", tag, name, f"load_ts={stamp}")
+    return run_folder(spark, "vitalspark", spark.sparkContext.applicationId, tag, name,
+                      f"load_ts={stamp}")
 
 
 def _daily(t: Tables) -> DataFrame:
@@ -385,3 +387,53 @@ def average_row(spark, tables_dir):
 def period_dashboard(spark, tables_dir):
     t = _t(spark, tables_dir)
     return an.period_dashboard(_daily(t), t.lab_store, d.PRESET)
+
+
+# ---- files, snapshots, exports and history -----------------------------------
+
+def report_pages_scan(spark, tables_dir):
+    """Pages per listed report; fails when no report is usable."""
+    t = _t(spark, tables_dir)
+    scan = reports.report_pages_scan(t.export_files, t.report_pages)
+    reports.require_usable(scan)
+    return scan
+
+
+def stage_snapshot(spark, tables_dir):
+    """Snapshot each source's extract and transform stages; report rows per stage."""
+    t = _t(spark, tables_dir)
+    folder = output_folder(spark, tables_dir, "snapshots")
+    run_id = d.LOAD_TS.replace(" ", "T").replace(":", "")
+    out = []
+    for name, rows, rollup, source in (
+            ("meal_log", t.meal_log, daily.nutrition_daily_of, "meals"),
+            ("workout_log", t.workout_log, daily.activity_daily_of, "workouts"),
+            ("scale_readings", t.scale_readings, daily.body_latest_per_day_of, "scale")):
+        extracted = snapshots.stage_snapshot(daily.rows_of_newest(rows, t.export_files, source),
+                                             folder, run_id, "extract", name)
+        transformed = snapshots.stage_snapshot(rollup(extracted), folder, run_id, "transform", name)
+        for stage, df in (("extract", extracted), ("transform", transformed)):
+            out.append(df.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows"))
+                       .select(F.lit(stage).alias("stage"), F.lit(name).alias("table"),
+                               "subject_id", "rows"))
+    result = out[0]
+    for df in out[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def health_export(spark, tables_dir):
+    """Write every subject's CSV download and return its written lines."""
+    t = _t(spark, tables_dir)
+    daily_rows = _daily(t)
+    lines = export.health_export_lines(daily_rows, t.lab_store, d.START_DATE, d.END_DATE,
+                                       d.PANELS, subjects=daily_rows.select("subject_id"))
+    out = export.write_health_export(lines, output_folder(spark, tables_dir, "health_export"),
+                                     d.START_DATE, d.END_DATE)
+    return spark.read.text(out)
+
+
+def rebuild_nutrition_history(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return history.rebuild_nutrition_history(
+        spark, t.export_files, t.meal_log, output_folder(spark, tables_dir, "nutrition_history"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalspark.functions.text import strip
 from vitalspark.schemas import NUTRIENTS
@@ -107,3 +108,105 @@ def standardize_columns(export_files: DataFrame) -> DataFrame:
              .distinct())
     return names.select("source", "header_name",
                         _target(F.col("source"), F.col("header_name")).alias("target"))
+
+
+# Vendor folder of an export -> its source.
+VENDOR_SOURCES = {"myfitnesspal": "meals", "garmin": "workouts", "fitindex": "scale"}
+
+
+def list_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The export listing of a folder tree: path, subject, source, mtime, size, header.
+
+    Built with the binaryFile source; the header is the first line of a
+    ``.csv`` file (only its first 64 KiB are decoded), NULL for other files.
+    The source comes from a vendor folder (``myfitnesspal``, ``garmin``,
+    ``fitindex``) anywhere in the path, the subject from ``subject_id=<n>``:
+    ``<root>/subject_id=<n>/<vendor>/<file>`` for exports and
+    ``<root>/subject_id=<n>/<file>.pdf`` for reports.  ``path`` is the
+    file's ``_metadata.file_path``, the same text CSV rows carry.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .withColumn("path", F.col("_metadata.file_path")))
+    vendor = F.regexp_extract("path", "/(" + "|".join(VENDOR_SOURCES) + ")/", 1)
+    source = F.lit(None).cast("string")
+    for folder, src in VENDOR_SOURCES.items():
+        source = F.when(vendor == folder, F.lit(src)).otherwise(source)
+    source = F.when(F.lower("path").endswith(".pdf"), F.lit("lab_reports")).otherwise(source)
+    head = F.substring_index(F.decode(F.substring("content", 1, 65536), "UTF-8"), "\n", 1)
+    return files.select(
+        "path", F.regexp_extract("path", r"subject_id=(\d+)", 1).try_cast("bigint").alias("subject_id"),
+        source.alias("source"), F.col("modificationTime").cast("timestamp_ntz").alias("mtime"),
+        F.col("length").alias("size_bytes"),
+        F.when(F.lower("path").endswith(".csv"), F.regexp_replace(head, "\r$", "")).alias("header"))
+
+
+# Vendor header name -> column of the raw export rows (meal_log, workout_log,
+# scale_readings), which keep the vendor's date text and, for workouts, the
+# number text.  Meal nutrients not listed map by the snake-case rule.
+RAW_NAMES = {
+    "meals": {"Date": "date", "Meal": "meal", "Calories": "calories", "Fat (g)": "fat_g",
+              "Carbohydrates (g)": "carbohydrates_g", "Protein (g)": "protein_g",
+              "Sodium (mg)": "sodium_mg"},
+    "workouts": {"Activity Type": "activity_type", "Date": "date", "Distance": "distance",
+                 "Calories": "calories", "Time": "time", "Steps": "steps"},
+    "scale": {**{k: v for k, v in HEADER_TARGETS["scale"].items() if v != "date"},
+              "Time of Measurement": "time_of_measurement", "Remarks": "remarks"},
+}
+
+
+def raw_name(source: str, header_name: str) -> str | None:
+    """Raw-row column of a vendor header name, None for names not carried."""
+    mapped = RAW_NAMES[source].get(header_name)
+    snake = header_name.lower().replace(" ", "_")
+    if mapped is None and source == "meals" and snake in NUTRIENTS:
+        mapped = snake
+    return mapped
+
+
+def typed_export_rows(rows: DataFrame, source: str) -> DataFrame:
+    """Scanned text rows with the raw tables' types: meal nutrients and scale
+    measures as numbers; dates and workout numbers stay text for the cleaners."""
+    from vitalspark.schemas import BODY_DOUBLES, BODY_INTS
+    doubles = {"meals": ("calories", *NUTRIENTS), "scale": BODY_DOUBLES}.get(source, ())
+    ints = BODY_INTS if source == "scale" else ()
+    out = rows
+    for c in doubles:
+        if c in rows.columns:
+            out = out.withColumn(c, F.col(c).try_cast("double"))
+    for c in ints:
+        if c in rows.columns:
+            out = out.withColumn(c, F.col(c).try_cast("int"))
+    return out
+
+
+def csv_scan(spark: SparkSession, listing: DataFrame, source: str,
+             mode: str = "FAILFAST") -> DataFrame:
+    """Rows of the listed CSV exports of one source, columns matched by name.
+
+    Files are grouped by header layout and each layout is read with its own
+    all-string schema; ``enforceSchema=False`` checks every file's header
+    against it, so columns are never matched by position.  ``mode='FAILFAST'``
+    stops on a malformed file.  Layouts are few (one per vendor format), so
+    only that short list reaches the driver.  Each row carries
+    ``export_file``, the path it was read from, and ``subject_id`` from the
+    listing; columns absent from a layout are NULL.
+    """
+    files = csv_candidates(listing, (source,)).where(F.col("header").isNotNull())
+    layouts = [r["header"] for r in files.select("header").distinct().collect()]
+    frames = []
+    for header in sorted(layouts):
+        names = [n.strip() for n in header.split(",")]
+        paths = [r["path"] for r in files.where(F.col("header") == header).select("path").collect()]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+               .option("mode", mode).option("escape", '"').csv(paths))
+        cols = [F.col("_metadata.file_path").alias("export_file")]
+        cols += [F.col(f"`{n}`").alias(raw_name(source, n)) for n in names if raw_name(source, n)]
+        frames.append(raw.select(*cols))
+    if not frames:
+        return spark.createDataFrame([], "export_file string, subject_id bigint")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    subjects = files.select(F.col("path").alias("export_file"), "subject_id")
+    return typed_export_rows(out.join(subjects, "export_file", "left"), source)

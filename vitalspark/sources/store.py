@@ -12,7 +12,7 @@ def _local(path: str) -> str:
     return (parsed.path if parsed.scheme in ("", "file") else path).rstrip("/")
 
 
-def write_table(df: DataFrame, path: str, sort_by=("subject_id",)) -> DataFrame:
+def write_table(df: DataFrame, path: str, sort_by=("subject_id",), partition_by=()) -> DataFrame:
     """Write ``df`` to ``path`` (replacing an earlier write there) and read it back.
 
     Refuses a path that ``df`` itself reads, so a merge never overwrites the
@@ -25,6 +25,17 @@ def write_table(df: DataFrame, path: str, sort_by=("subject_id",)) -> DataFrame:
     for f in df.inputFiles():
         if _local(f).startswith(target + "/") or _local(f) == target:
             raise ValueError(f"refusing to overwrite {path}: the result reads from it")
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    out = df.sortWithinPartitions(*partition_by, *sort_by) if (sort_by or partition_by) else df
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_written(spark, path: str) -> DataFrame | None:
+    """The table at ``path`` if a finished write left it there, else None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if fs.exists(hpath) else None
