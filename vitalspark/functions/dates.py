@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalspark.functions.text import strip
-
-# English month names, for the smart-scale form ``MMMM d, yyyy h:mm:ss a``.
-MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july",
-               "august", "september", "october", "november", "december")
 
 # The accepted date forms, whole text only (after trimming):
 #   yyyy-MM-dd | M/d/yyyy | yyyy-MM-dd HH:mm:ss | MMMM d, yyyy h:mm:ss a
@@ -19,38 +14,35 @@ ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 SCALE_TIME = r"^([A-Za-z]+) (\d{1,2}), (\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])$"
 
 
-def _tok(parts: Column, i: int) -> Column:
-    return F.try_element_at(parts, F.lit(i))
-
-
-def _pad(col: Column, n: int = 2) -> Column:
-    return F.lpad(col, n, "0")
+# White space trimmed from date texts before matching.
+EDGE_SPACE = " \t\r\n\f\x0b"
 
 
 def parse_export_time(col: Column) -> Column:
     """Wall-clock timestamp of an export's date text, NULL when it is bad.
 
-    Each accepted form is matched on its whole (trimmed) text, rewritten as
-    ISO ``yyyy-MM-dd HH:mm:ss`` and cast to ``timestamp_ntz``.  The cast is
-    time-zone free and yields NULL for days and times that do not exist
-    (``2025-02-30``, month 13, hour 24), as it does for empty and NULL text.
+    A regex on the whole (trimmed) text picks the form, then a strict,
+    time-zone free parser reads it: ISO texts are cast to ``timestamp_ntz``,
+    ``M/d/yyyy`` goes through ``try_to_date``, and the smart-scale form takes
+    its day from ``try_to_date`` and its clock time from the matched parts.
+    Days and times that do not exist (``2025-02-30``, month 13, hour 24,
+    ``13:00:00 PM``) give NULL, as do empty and NULL texts.  Each branch is
+    a handful of native calls, cheap enough to repeat where Catalyst copies
+    the expression into a pushed-down filter.
     """
-    s = strip(col)
-    parts = F.split(s, r"[/ ,:]+")
-    us = F.concat_ws("-", _tok(parts, 3), _pad(_tok(parts, 1)), _pad(_tok(parts, 2)))
-    month = F.array_position(F.array(*(F.lit(m) for m in MONTH_NAMES)),
-                             F.lower(_tok(parts, 1)))
-    hour12 = _tok(parts, 4).try_cast("int")
-    pm = F.upper(_tok(parts, 7)) == "PM"
-    hour = F.when((hour12 >= 1) & (hour12 <= 12),
-                  (hour12 % 12) + F.when(pm, 12).otherwise(0)).cast("string")
-    scale = F.when(month > 0, F.concat(
-        _tok(parts, 3), F.lit("-"), _pad(month.cast("string")), F.lit("-"), _pad(_tok(parts, 2)),
-        F.lit(" "), _pad(hour), F.lit(":"), _tok(parts, 5), F.lit(":"), _tok(parts, 6)))
-    iso = (F.when(s.rlike(ISO_DATE) | s.rlike(ISO_TIME), s)
-           .when(s.rlike(US_DATE), us)
-           .when(s.rlike(SCALE_TIME), scale))
-    return iso.try_cast("timestamp_ntz")
+    s = F.btrim(col, F.lit(EDGE_SPACE))
+    iso = s.try_cast("timestamp_ntz")
+    us = F.try_to_date(s, "M/d/yyyy").cast("timestamp_ntz")
+    day = F.try_to_date(F.regexp_extract(s, r"^(\S+ \d{1,2}, \d{4}) ", 1), "MMMM d, yyyy")
+    hour12 = F.regexp_extract(s, SCALE_TIME, 4).try_cast("int")
+    pm = F.upper(F.regexp_extract(s, SCALE_TIME, 7)) == "PM"
+    hour = F.when((hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(pm, 12).otherwise(0))
+    scale = F.try_make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour,
+                                     F.regexp_extract(s, SCALE_TIME, 5).try_cast("int"),
+                                     F.regexp_extract(s, SCALE_TIME, 6).try_cast("int"))
+    return (F.when(s.rlike(ISO_DATE) | s.rlike(ISO_TIME), iso)
+            .when(s.rlike(US_DATE), us)
+            .when(s.rlike(SCALE_TIME), scale))
 
 
 def iso_date_text(y: Column, m: Column, d: Column) -> Column:
