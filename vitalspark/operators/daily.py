@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.dates import parse_export_time
@@ -29,19 +29,29 @@ def _sum0(col, to=None):
     return F.coalesce(total, F.lit(0).cast(to or "double"))
 
 
-def nutrition_daily_of(meals: DataFrame, keys=("subject_id",), by=()) -> DataFrame:
+def _dated(rows: DataFrame, date: Column, keep_bad: bool) -> DataFrame:
+    rows = rows.withColumn("date", date)
+    return rows if keep_bad else rows.where(F.col("date").isNotNull())
+
+
+def _row_count(keep_bad: bool) -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows")] if keep_bad else []
+
+
+def nutrition_daily_of(meals: DataFrame, keys=("subject_id",), by=(), keep_bad: bool = False) -> DataFrame:
     """Meal rows summed per subject and day (plus any ``by`` columns).
 
     Calories are summed exactly and rounded half away from zero; every sum of
     only NULLs is 0; ``meal_count`` counts rows with a meal name.  Rows whose
-    date does not parse are left out.
+    date does not parse are left out, unless ``keep_bad``: then they form one
+    NULL-date group per subject and every group carries its row count in
+    ``_rows``, so a load learns its bad dates from the same pass.
     """
-    day = F.to_date(parse_export_time(F.col("date")))
-    rows = meals.withColumn("date", day).where(F.col("date").isNotNull())
+    rows = _dated(meals, F.to_date(parse_export_time(F.col("date"))), keep_bad)
     return (rows.groupBy(*keys, *by, "date")
             .agg(round_to_int(_sum0(F.col("calories").cast(EXACT), EXACT)).alias("calories"),
                  *(_sum0(F.col(n)).alias(n) for n in NUTRIENTS),
-                 F.count("meal").cast("int").alias("meal_count")))
+                 F.count("meal").cast("int").alias("meal_count"), *_row_count(keep_bad)))
 
 
 def nutrition_daily(export_files: DataFrame, meal_log: DataFrame,
@@ -50,36 +60,40 @@ def nutrition_daily(export_files: DataFrame, meal_log: DataFrame,
     return nutrition_daily_of(rows_of_newest(meal_log, export_files, "meals", keys), keys)
 
 
-def _workouts(workouts: DataFrame) -> DataFrame:
+def _workouts(workouts: DataFrame, keep_bad: bool = False) -> DataFrame:
     ts = parse_export_time(F.col("date"))
-    return (workouts.withColumn("ts", ts).where(F.col("ts").isNotNull())
-            .withColumn("date", F.to_date("ts"))
+    rows = workouts.withColumn("ts", ts)
+    rows = rows if keep_bad else rows.where(F.col("ts").isNotNull())
+    return (rows.withColumn("date", F.to_date("ts"))
             .withColumn("calories", export_number(F.col("calories"), EXACT))
             .withColumn("steps", export_number(F.col("steps"), EXACT))
             .withColumn("distance", export_number(F.col("distance"))))
 
 
-def activity_daily_of(workouts: DataFrame, keys=("subject_id",), grain: str = "day") -> DataFrame:
+def activity_daily_of(workouts: DataFrame, keys=("subject_id",), grain: str = "day",
+                      keep_bad: bool = False) -> DataFrame:
     """Workout rows summed per subject and calendar day.
 
     ``grain='day'`` adds up every workout of a day.  ``grain='timestamp'``
     groups by the full time and keeps only the day's last group, for callers
     that need the older exports' one-workout-per-day behaviour.
     """
-    rows = _workouts(workouts)
+    keep_bad = keep_bad and grain == "day"
+    rows = _workouts(workouts, keep_bad)
     group = [*keys, "date"] if grain == "day" else [*keys, "date", "ts"]
     daily = (rows.groupBy(*group)
              .agg(_sum0(F.col("calories"), EXACT).alias("calories_burned"),
                   _sum0(F.col("distance")).alias("distance"),
                   _sum0(F.col("steps"), EXACT).alias("steps"),
-                  F.count("activity_type").alias("activity_count")))
+                  F.count("activity_type").alias("activity_count"), *_row_count(keep_bad)))
     if grain != "day":
         last = F.max_by(F.struct("calories_burned", "distance", "steps", "activity_count"),
                         F.col("ts"))
         daily = daily.groupBy(*keys, "date").agg(last.alias("g")).select(*keys, "date", "g.*")
     return daily.select(*keys, "date", round_to_int(F.col("calories_burned")).alias("calories_burned"),
                         "distance", round_to_int(F.col("steps")).alias("steps"),
-                        F.col("activity_count").cast("int").alias("activity_count"))
+                        F.col("activity_count").cast("int").alias("activity_count"),
+                        *(["_rows"] if keep_bad else []))
 
 
 def activity_daily(export_files: DataFrame, workout_log: DataFrame, keys=("subject_id",),
@@ -102,7 +116,7 @@ def activity_by_type(export_files: DataFrame, workout_log: DataFrame,
 
 
 def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
-                           order: str = "time") -> DataFrame:
+                           order: str = "time", keep_bad: bool = False) -> DataFrame:
     """One whole scale reading per subject and day: the last one taken.
 
     ``order='time'`` compares times of day; ``order='text'`` compares the raw
@@ -111,16 +125,18 @@ def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
     A grouped ``max_by`` keeps this a partial-aggregated pass with no sort.
     """
     ts = parse_export_time(F.col("time_of_measurement"))
-    rows = (readings.withColumn("ts", ts).where(F.col("ts").isNotNull())
-            .select(*keys, F.to_date("ts").alias("date"), "ts", "time_of_measurement",
-                    *(nan_to_null(F.col(c)).alias(c) for c in BODY_DOUBLES),
-                    *(F.col(c).cast("int").alias(c) for c in BODY_INTS)))
+    rows = readings.withColumn("ts", ts)
+    rows = rows if keep_bad else rows.where(F.col("ts").isNotNull())
+    rows = rows.select(*keys, F.to_date("ts").alias("date"), "ts", "time_of_measurement",
+                       *(nan_to_null(F.col(c)).alias(c) for c in BODY_DOUBLES),
+                       *(F.col(c).cast("int").alias(c) for c in BODY_INTS))
     first = ["ts" if order == "time" else "time_of_measurement",
              "weight_lb", "body_fat_pct", "bmi"]
     rest = [c for c in (*BODY_DOUBLES, *BODY_INTS) if c not in first]
     rank = F.struct(*first, *rest, "ts")
     pick = F.max_by(F.struct(*BODY_DOUBLES, *BODY_INTS), rank)
-    return rows.groupBy(*keys, "date").agg(pick.alias("r")).select(*keys, "date", "r.*")
+    return (rows.groupBy(*keys, "date").agg(pick.alias("r"), *_row_count(keep_bad))
+            .select(*keys, "date", "r.*", *(["_rows"] if keep_bad else [])))
 
 
 def body_latest_per_day(export_files: DataFrame, scale_readings: DataFrame,

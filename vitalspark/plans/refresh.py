@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.dates import parse_export_time
 from vitalspark.operators import daily, labs, loads, quality
 from vitalspark.schemas import (ACTIVITY_TABLE, ACTIVITY_TYPES, BODY_TABLE, BODY_TYPES,
                                 LAB_TABLE, NUTRITION_TABLE, NUTRITION_TYPES)
@@ -47,16 +46,16 @@ def _rows_of(rows: DataFrame, chosen: DataFrame, keys) -> DataFrame:
                      [*keys, "export_file"], "left_semi")
 
 
-def _date_report(rows: DataFrame, date_col: str, keys) -> DataFrame:
-    """Per subject: rows of the chosen file and rows whose date is bad.
+def _date_report(staged: DataFrame, keys) -> DataFrame:
+    """Per subject: rows of the chosen file whose date does not parse.
 
-    A file with rows but no good date stops the load: the check is a
-    ``raise_error`` evaluated with the report, so it costs no extra pass and
-    fires before anything is written.
+    Read from the staged batch, whose NULL-date group holds the bad rows.  A
+    file with rows but no good date stops the load: the check is a
+    ``raise_error`` evaluated with the report, so it fires before the merged
+    table is written.
     """
-    bad = parse_export_time(F.col(date_col)).isNull()
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                    F.count_if(bad).alias("bad_dates"))
+    bad = F.sum(F.when(F.col("date").isNull(), F.col("_rows")).otherwise(0))
+    stats = staged.groupBy(*keys).agg(F.sum("_rows").alias("rows"), bad.alias("bad_dates"))
     fail = (F.col("rows") > 0) & (F.col("bad_dates") == F.col("rows"))
     return stats.select(*keys, F.when(fail, F.raise_error(F.concat(
         F.lit("export has rows but no parsable date, subject "),
@@ -70,10 +69,21 @@ def _report(chosen: DataFrame, counts: DataFrame, dates: DataFrame, keys) -> Dat
                              for c in ("inserted", "updated", "bad_dates"))))
 
 
-def _load_daily(chosen, batch, store, dates, table_name, out_path, keys) -> LoadResult:
+def _load_daily(chosen, staged, store, types, load_ts, table_name, out_path, keys) -> LoadResult:
+    """Merge a staged daily batch into ``store``; report; write when ``out_path``.
+
+    ``staged`` is the chosen files' daily rollup with a ``_rows`` count and a
+    NULL-date group of unparsable rows.  It is written first (it is small:
+    one row per subject and day), so the raw rows are read once and the
+    report, the merge and any warnings all start from the written batch.
+    """
+    if out_path:
+        staged = write_table(staged, out_path.rstrip("/") + "_batch", (*keys, "date"))
+    batch = loads.conform(staged.where(F.col("date").isNotNull()), types,
+                          {"created_at": _stamp(load_ts)})
     merged = loads.upsert(store, batch, (*keys, "date"))
     counts = loads.upsert_counts(store, batch, table_name, (*keys, "date"), keys)
-    report = _report(chosen, counts, dates, keys)
+    report = _report(chosen, counts, _date_report(staged, keys), keys)
     if out_path:
         # Write the small report first: a failed date check stops the load
         # here, before the merged table is written.
@@ -86,12 +96,10 @@ def refresh_nutrition(export_files: DataFrame, meal_log: DataFrame, store: DataF
                       out_path: str | None = None, keys=("subject_id",)) -> LoadResult:
     """Newest meal export per subject into the stored daily nutrition table."""
     chosen, skipped = _chosen_files(export_files, "meals", keys)
-    rows = _rows_of(meal_log, chosen, keys)
-    batch = loads.conform(daily.nutrition_daily_of(rows, keys), NUTRITION_TYPES,
-                          {"created_at": _stamp(load_ts)})
+    staged = daily.nutrition_daily_of(_rows_of(meal_log, chosen, keys), keys, keep_bad=True)
     store = loads.conform(loads.evolve_nutrition_schema(store), NUTRITION_TYPES)
-    result = _load_daily(chosen, batch, store, _date_report(rows, "date", keys),
-                         NUTRITION_TABLE, out_path, keys)
+    result = _load_daily(chosen, staged, store, NUTRITION_TYPES, load_ts, NUTRITION_TABLE,
+                         out_path, keys)
     result.skipped = skipped
     return result
 
@@ -100,11 +108,9 @@ def refresh_activity(export_files: DataFrame, workout_log: DataFrame, store: Dat
                      out_path: str | None = None, keys=("subject_id",)) -> LoadResult:
     """Newest workout export per subject into the stored daily activity table."""
     chosen, skipped = _chosen_files(export_files, "workouts", keys)
-    rows = _rows_of(workout_log, chosen, keys)
-    batch = loads.conform(daily.activity_daily_of(rows, keys), ACTIVITY_TYPES,
-                          {"created_at": _stamp(load_ts)})
-    result = _load_daily(chosen, batch, loads.conform(store, ACTIVITY_TYPES),
-                         _date_report(rows, "date", keys), ACTIVITY_TABLE, out_path, keys)
+    staged = daily.activity_daily_of(_rows_of(workout_log, chosen, keys), keys, keep_bad=True)
+    result = _load_daily(chosen, staged, loads.conform(store, ACTIVITY_TYPES), ACTIVITY_TYPES,
+                         load_ts, ACTIVITY_TABLE, out_path, keys)
     result.skipped = skipped
     return result
 
@@ -118,19 +124,24 @@ def refresh_body(export_files: DataFrame, scale_readings: DataFrame, store: Data
     ``warnings`` and still load unchanged.
     """
     chosen, skipped = _chosen_files(export_files, "scale", keys)
-    rows = _rows_of(scale_readings, chosen, keys)
-    per_day = daily.body_latest_per_day_of(rows, keys)
-    batch = loads.conform(per_day, BODY_TYPES, {"created_at": _stamp(load_ts)})
-    result = _load_daily(chosen, batch, loads.conform(store, BODY_TYPES),
-                         _date_report(rows, "time_of_measurement", keys), BODY_TABLE,
-                         out_path, keys)
+    staged = daily.body_latest_per_day_of(_rows_of(scale_readings, chosen, keys), keys,
+                                          keep_bad=True)
+    result = _load_daily(chosen, staged, loads.conform(store, BODY_TYPES), BODY_TYPES, load_ts,
+                         BODY_TABLE, out_path, keys)
     result.skipped = skipped
-    result.warnings = daily.body_outliers(per_day, weight_bounds, fat_bounds, keys)
+    if out_path:
+        staged = spark_read(staged, out_path.rstrip("/") + "_batch")
+    result.warnings = daily.body_outliers(staged.where(F.col("date").isNotNull()),
+                                          weight_bounds, fat_bounds, keys)
     if out_path:
         result.warnings = write_table(result.warnings, out_path.rstrip("/") + "_outliers")
     return result
 
 
+def spark_read(df: DataFrame, path: str) -> DataFrame:
+    return df.sparkSession.read.parquet(path)
+
+
 def refresh_labs(report_pages: DataFrame, store: DataFrame, load_ts,
                  out_path: str | None = None, strict: bool = False) -> LoadResult:
     """Every report page parsed and the results not yet stored inserted.
