@@ -13,17 +13,20 @@ Meal rows arrive as files (one or more per export) in a folder read with
   newer file replaces it, more rows of the same file add to it, and rows of
   an older file change nothing, whatever order files arrive in.
 
-Every micro-batch writes a new table version named after its batch id and
-reads the previous one, so a replayed batch rewrites the same version; the
-stream checkpoint records which files were consumed, so a restart neither
-loses nor repeats a file.
+The maintained table is split into hash buckets of subjects.  A micro-batch
+reads the latest version of only the buckets its rows touch, merges, and
+writes those buckets as its own version (``batches/batch=<id>/bucket=<b>``),
+so its cost follows the batch, not the table.  It reads only versions older
+than itself, so a replayed batch rewrites the same version; the stream
+checkpoint records which files were consumed, so a restart neither loses nor
+repeats a file.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.dates import parse_export_time
@@ -36,21 +39,50 @@ STREAM_COLUMNS = ("subject_id", "date", "source_file", "calories", *NUTRIENTS, "
 _SUMS = ("calories_exact", *NUTRIENTS, "meal_count")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+BUCKETS = 64
+
+
+def bucket_of(subject) -> Column:
+    return F.pmod(F.xxhash64(subject), F.lit(BUCKETS)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids whose version write finished (has ``_SUCCESS``), ascending."""
+    jvm, root, fs = _fs(spark, os.path.join(table_dir, "batches"))
+    if not fs.exists(root):
         return []
     out = []
-    for status in fs.listStatus(path):
+    for status in fs.listStatus(root):
         name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("batch=") and fs.exists(done):
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
+def _latest_bucket_paths(spark: SparkSession, table_dir: str, below: int | None = None,
+                         buckets=None) -> list[str]:
+    """Folder of the newest committed version of each bucket (optionally older than ``below``)."""
+    jvm, _, fs = _fs(spark, table_dir)
+    latest: dict[int, str] = {}
+    for batch_id in _committed_batches(spark, table_dir):
+        if below is not None and batch_id >= below:
+            continue
+        folder = os.path.join(table_dir, "batches", f"batch={batch_id}")
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                b = int(name.split("=", 1)[1])
+                if buckets is None or b in buckets:
+                    latest[b] = os.path.join(folder, name)
+    return [latest[b] for b in sorted(latest)]
+
+
 def _file_days(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Per subject, day and accepted file: exact sums of the arriving rows."""
     accepted = rows.join(files.select("subject_id", F.col("path").alias("export_file"), "mtime"),
@@ -70,7 +102,7 @@ def merge_file_days(current: DataFrame | None, incoming: DataFrame) -> DataFrame
     newest = incoming.groupBy("subject_id", "date").agg(pick.alias("r")).select(
         "subject_id", "date", "r.*")
     if current is None:
-        return newest
+        return newest.select("subject_id", "date", *(F.col(c) for c in cols))
     old = current.select("subject_id", "date", *(F.col(c).alias("o_" + c) for c in cols))
     new = newest.select("subject_id", "date", *(F.col(c).alias("n_" + c) for c in cols))
     both = old.join(new, ["subject_id", "date"], "full")
@@ -87,7 +119,10 @@ def merge_file_days(current: DataFrame | None, incoming: DataFrame) -> DataFrame
                                               F.lit(None)).otherwise(added))
                 .when(has_new & newer, F.col("n_" + c)).otherwise(F.col("o_" + c)))
 
-    return both.select("subject_id", "date", *(pick_col(c).alias(c) for c in cols))
+    # Every version keeps the same column types, whatever the arithmetic.
+    types = {"source_file": "string", "mtime": "timestamp_ntz", "calories_exact": EXACT,
+             "meal_count": "bigint", **{n: "double" for n in NUTRIENTS}}
+    return both.select("subject_id", "date", *(pick_col(c).cast(types[c]).alias(c) for c in cols))
 
 
 def maintained_view(state: DataFrame) -> DataFrame:
@@ -108,16 +143,20 @@ def start_meal_stream(spark: SparkSession, source_dir: str, schema, export_files
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = [v for v in _versions(session, table_dir) if v < batch_id]
-        current = (session.read.parquet(os.path.join(table_dir, f"batch={earlier[-1]}"))
-                   if earlier else None)
         rows = batch.join(files.select("subject_id", F.col("path").alias("export_file")),
                           ["subject_id", "export_file"], "left_semi")
         bad = rows.where(parse_export_time(F.col("date")).isNull()) \
             .groupBy("subject_id", "export_file").agg(F.count(F.lit(1)).alias("bad_dates"))
         write_table(bad, os.path.join(rejects_dir, f"batch={batch_id}"), sort_by=None)
-        merged = merge_file_days(current, _file_days(rows, files))
-        write_table(merged, os.path.join(table_dir, f"batch={batch_id}"), ("subject_id", "date"))
+        incoming = write_table(_file_days(rows, files).withColumn("bucket", bucket_of(F.col("subject_id"))),
+                               os.path.join(folder, "incoming", f"batch={batch_id}"), sort_by=None)
+        touched = {r["bucket"] for r in incoming.select("bucket").distinct().collect()}
+        paths = _latest_bucket_paths(session, table_dir, below=batch_id, buckets=touched)
+        current = session.read.parquet(*paths) if paths else None
+        merged = merge_file_days(current, incoming.drop("bucket"))
+        write_table(merged.withColumn("bucket", bucket_of(F.col("subject_id"))),
+                    os.path.join(table_dir, "batches", f"batch={batch_id}"),
+                    ("subject_id", "date"), partition_by=("bucket",))
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
@@ -126,12 +165,11 @@ def start_meal_stream(spark: SparkSession, source_dir: str, schema, export_files
 
 
 def maintained_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of the maintained daily table."""
-    table_dir = os.path.join(folder, "table")
-    versions = _versions(spark, table_dir)
-    if not versions:
+    """The maintained daily table: the newest version of every bucket."""
+    paths = _latest_bucket_paths(spark, os.path.join(folder, "table"))
+    if not paths:
         raise RuntimeError("the stream has not finished a batch yet")
-    return maintained_view(spark.read.parquet(os.path.join(table_dir, f"batch={versions[-1]}")))
+    return maintained_view(spark.read.parquet(*paths))
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
