@@ -111,3 +111,27 @@ def value_and_flag(labs: DataFrame, keys=("subject_id",)) -> DataFrame:
     v = lt.value_and_flag(F.col("result_text"))
     return labs.select(*keys, "test_date", "test_name", v["value"].alias("value"),
                        v["flag"].alias("flag"), v["text"].alias("text"))
+
+
+def lab_result_history(labs: DataFrame, keys=("subject_id",)) -> DataFrame:
+    """Each stored result beside the same test's previous result for the subject.
+
+    ``change`` is the value minus the previous value (NULL when either is not a
+    number); ``flag_changed`` tells whether the H/L flag differs from the
+    previous result's (a missing flag counts as none).  The first result of a
+    test has no previous one.  The window runs over one subject's dates of one
+    test, so it stays small however many subjects there are.
+    """
+    w = Window.partitionBy(*keys, "test_name").orderBy("test_date")
+    value = F.when(~F.isnan("result_value"), F.col("result_value"))
+    flag = F.coalesce(F.col("result_flag"), F.lit(""))
+    rows = labs.where(F.col("test_name").isNotNull() & F.col("test_date").isNotNull()).select(
+        *keys, "test_name", "test_date", value.alias("result_value"), flag.alias("flag"),
+        F.lag("test_date").over(w).alias("previous_date"),
+        F.lag(value).over(w).alias("previous_value"), F.lag(flag).over(w).alias("previous_flag"))
+    return rows.select(
+        *keys, "test_name", "test_date", "result_value", "previous_date", "previous_value",
+        (F.col("result_value") - F.col("previous_value")).alias("change"),
+        F.nullif(F.col("flag"), F.lit("")).alias("result_flag"),
+        F.when(F.col("previous_date").isNotNull(), F.col("flag") != F.col("previous_flag"))
+        .alias("flag_changed"))

@@ -45,3 +45,30 @@ def table_coverage(nutrition: DataFrame, activity: DataFrame, body: DataFrame,
                    keys=("subject_id",)) -> DataFrame:
     """Days covered and first and last date of each stored daily table."""
     return data_quality_report(nutrition, activity, body, keys=keys).drop("calorie_anomalies")
+
+
+def daily_completeness(nutrition: DataFrame, activity: DataFrame, body: DataFrame,
+                       keys=("subject_id",)) -> DataFrame:
+    """Per subject and calendar month with any daily row: days with a nutrition,
+    activity or body row, days with any of them, and the month's length.
+
+    Gaps in tracking show as months with few tracked days.  One union of the
+    three tables' keys and one grouped aggregate; distinct counts keep copies
+    of a row from counting twice.
+    """
+    def days(df, name):
+        return df.select(*keys, "date", F.lit(name).alias("table_name"))
+
+    rows = (days(nutrition, NUTRITION_TABLE).unionByName(days(activity, ACTIVITY_TABLE))
+            .unionByName(days(body, BODY_TABLE))
+            .withColumn("month", F.date_format("date", "yyyy-MM")))
+
+    def tracked(name):
+        return F.count_distinct(F.when(F.col("table_name") == name, F.col("date"))).alias(
+            name.split("_")[0] + "_days")
+
+    return (rows.groupBy(*keys, "month")
+            .agg(tracked(NUTRITION_TABLE), tracked(ACTIVITY_TABLE), tracked(BODY_TABLE),
+                 F.count_distinct("date").alias("any_days"), F.max("date").alias("_day"))
+            .withColumn("days_in_month", F.dayofmonth(F.last_day("_day")).cast("bigint"))
+            .drop("_day"))

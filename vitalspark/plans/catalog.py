@@ -437,3 +437,12 @@ def rebuild_nutrition_history(spark, tables_dir):
     t = _t(spark, tables_dir)
     return history.rebuild_nutrition_history(
         spark, t.export_files, t.meal_log, output_folder(spark, tables_dir, "nutrition_history"))
+
+
+def lab_result_history(spark, tables_dir):
+    return la.lab_result_history(_t(spark, tables_dir).lab_store)
+
+
+def daily_completeness(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return quality.daily_completeness(t.nutrition_store, t.activity_store, t.body_store)
