@@ -70,10 +70,17 @@ def window_bounds(daily: DataFrame, preset, keys=("subject_id",)) -> DataFrame:
 
 
 def preset_window_days(daily: DataFrame, preset, keys=("subject_id",)) -> DataFrame:
-    """Each subject's daily rows inside its own preset window, with the bounds."""
-    bounds = window_bounds(daily, preset, keys)
-    return (daily.join(bounds, list(keys))
-            .where(F.col("date").between(F.col("start_date"), F.col("end_date"))))
+    """Each subject's daily rows inside its own preset window, with the bounds.
+
+    The bounds come from a window over the subject's daily rows (one per
+    day), so the rows are shuffled once by subject and every later per-subject
+    step reuses that partitioning.
+    """
+    w = Window.partitionBy(*keys)
+    end = F.max("date").over(w)
+    start = F.min("date").over(w) if str(preset) == "all" else F.date_sub(end, int(preset))
+    rows = daily.withColumn("end_date", end).withColumn("start_date", start)
+    return rows.where(F.col("date").between(F.col("start_date"), F.col("end_date")))
 
 
 def net_calories(nutrition: DataFrame, activity: DataFrame, keys=("subject_id",)) -> DataFrame:
@@ -189,6 +196,16 @@ def weight_change(daily: DataFrame, keys=("subject_id",)) -> DataFrame:
         *keys, "date", "net_calories", (F.col("weight_lb") - F.col("previous")).alias("weight_change"))
 
 
+def pearson(sxx: Column, syy: Column, sxy: Column) -> Column:
+    """Pearson r from centred sums; NULL when either side has no variance.
+
+    Clamped to [-1, 1] against rounding; greatest/least skip NULLs, so the
+    clamp stays inside the defined case.
+    """
+    return F.when((sxx > 0) & (syy > 0),
+                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+
+
 def _fit(pairs: DataFrame, keys, x: str, y: str, min_pairs: int) -> DataFrame:
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
     stats = pairs.groupBy(*keys).agg(
@@ -198,10 +215,7 @@ def _fit(pairs: DataFrame, keys, x: str, y: str, min_pairs: int) -> DataFrame:
         F.min(xs).alias("x_min"), F.max(xs).alias("x_max"))
     stats = stats.where(F.col("n") >= min_pairs)
     sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
-    # Clamped to [-1, 1] against rounding; greatest/least skip NULLs, so the
-    # clamp stays inside the defined case.
-    r = F.when((sxx > 0) & (syy > 0),
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+    r = pearson(sxx, syy, sxy)
     slope = F.when(sxx > 0, sxy / sxx)
     return stats.select(*keys, "n", "sxx", "syy", "sxy", "mx", "my", "x_min", "x_max",
                         r.alias("r"), slope.alias("slope"))
@@ -274,25 +288,34 @@ def average_row(daily: DataFrame, subjects: DataFrame | None = None,
 
 
 def period_dashboard(daily: DataFrame, labs: DataFrame, preset,
-                     keys=("subject_id",)) -> DataFrame:
+                     keys=("subject_id",), min_pairs: int = 3) -> DataFrame:
     """Headline figures of each subject's preset period.
 
     Averages of the window's daily rows, lab tests and abnormal results dated
     inside the window, and the weight-versus-net-calories correlation there.
+    The daily rows are shuffled once by subject: the period bounds, the
+    previous weigh-in (the last non-NULL weight on an earlier day) and one
+    grouped aggregate of means and centred sums all reuse that partitioning;
+    only the lab rows are shuffled again, to meet the bounds.
     """
-    bounds = window_bounds(daily, preset, keys)
-    rows = (daily.join(bounds, list(keys))
-            .where(F.col("date").between(F.col("start_date"), F.col("end_date"))))
-    avgs = rows.groupBy(*keys, "start_date", "end_date").agg(
+    rows = preset_window_days(daily, preset, keys)
+    earlier = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("weight_lb", ignorenulls=True).over(earlier)
+    rows = rows.withColumn("weight_change", F.col("weight_lb") - previous)
+    x, y = F.col("net_calories").cast("double"), F.col("weight_change")
+    stats = rows.groupBy(*keys, "start_date", "end_date").agg(
         F.avg("calories_intake").alias("avg_intake"), F.avg("calories_burned").alias("avg_burned"),
-        F.avg("net_calories").alias("avg_net"), F.avg("weight_lb").alias("avg_weight"))
+        F.avg("net_calories").alias("avg_net"), F.avg("weight_lb").alias("avg_weight"),
+        F.count("weight_change").alias("pairs"), F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"))
+    r = F.when(F.col("pairs") >= min_pairs, pearson(F.col("sxx"), F.col("syy"), F.col("sxy")))
+    stats = stats.withColumn("r", r)
+    bounds = stats.select(*keys, "start_date", "end_date")
     lab_counts = (labs.select(*keys, "test_date", "is_abnormal").join(bounds, list(keys))
                   .where(F.col("test_date").between(F.col("start_date"), F.col("end_date")))
                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("lab_tests"),
                                       F.count_if(F.col("is_abnormal")).alias("lab_abnormal")))
-    corr = weight_correlation(weight_change(rows.drop("start_date", "end_date"), keys), keys) \
-        .select(*keys, "r")
-    out = avgs.join(lab_counts, list(keys), "left").join(corr, list(keys), "left")
+    out = stats.join(lab_counts, list(keys), "left")
     return out.select(*keys, "start_date", "end_date", "avg_intake", "avg_burned", "avg_net",
                       "avg_weight", F.coalesce("lab_tests", F.lit(0)).alias("lab_tests"),
                       F.coalesce("lab_abnormal", F.lit(0)).alias("lab_abnormal"), "r")
