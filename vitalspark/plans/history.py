@@ -3,19 +3,22 @@
 Replaying all exports in file-time order through the daily upsert means: for
 each subject and day, the row comes from the newest qualifying file that has
 a parsable entry on that day, summed over that file's rows only.  The job
-runs in three steps, each written to the shared work folder:
+runs in steps, each written to the shared work folder:
 
 1. one pass over the meal rows gives daily sums per file, stored partitioned
    by the file's mtime month;
 2. months are replayed in order: each month's newest file per day (a grouped
-   ``max_by`` on ``(mtime, path)``) is upserted into the previous version of
-   the table, and the new version is written;
-3. after each month a progress marker is written, so a restarted job
-   resumes after the last finished month and never redoes or loses one.
+   ``max_by`` on ``(mtime, path)``) is written as that month's delta, then a
+   progress marker records the month, so a restarted job resumes after the
+   last finished month and never redoes or loses one;
+3. the deltas are compacted: per day, the row of the latest month wins, which
+   is what upserting the months one after another leaves behind.
 
 Later months hold only newer files, so month order plus the per-day pick
-inside a month is file-time order.  The loop runs once per month of file
-history, never once per file.
+inside a month is file-time order.  Each month writes only its own rows and
+the compaction reads every delta once, so the work grows with the data, not
+with months times table size.  The loop runs once per month of file history,
+never once per file.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators.daily import nutrition_daily_of
-from vitalspark.operators.loads import upsert
 from vitalspark.schemas import NUTRIENTS
 from vitalspark.sources.exports import csv_candidates, header_ok
 from vitalspark.sources.store import read_if_written, write_table
@@ -64,8 +66,8 @@ def rebuild_nutrition_history(spark: SparkSession, export_files: DataFrame, meal
                               folder: str, keys=("subject_id",)) -> DataFrame:
     """Replay every qualifying meal export through the daily upsert; see module doc.
 
-    ``folder`` holds the per-file sums, one table version per finished month
-    and the progress markers; rerunning with the same folder resumes.
+    ``folder`` holds the per-file sums, the monthly deltas, the progress
+    markers and the rebuilt table; rerunning with the same folder resumes.
     """
     per_file_path = os.path.join(folder, "daily_per_file")
     per_file = read_if_written(spark, per_file_path)
@@ -75,21 +77,21 @@ def rebuild_nutrition_history(spark: SparkSession, export_files: DataFrame, meal
     months = [r["month"] for r in per_file.select("month").distinct().orderBy("month").collect()]
     progress = read_if_written(spark, os.path.join(folder, "progress"))
     done = set() if progress is None else {r["month"] for r in progress.collect()}
-    current = None
-    for i, month in enumerate(months):
-        version = os.path.join(folder, "versions", f"upto={month}")
+    for month in months:
         if month in done:
             continue
-        if i > 0:
-            current = spark.read.parquet(os.path.join(folder, "versions", f"upto={months[i - 1]}"))
-        batch = newest_file_per_day(per_file.where(F.col("month") == month), keys) \
+        delta = newest_file_per_day(per_file.where(F.col("month") == month), keys) \
             .select(*HISTORY_COLUMNS, "mtime")
-        merged = batch if current is None else upsert(current, batch, (*keys, "date"))
-        write_table(merged, version, (*keys, "date"))
-        marker = spark.createDataFrame([(m,) for m in sorted(done | {month})], "month string")
-        write_table(marker, os.path.join(folder, "progress"), sort_by=None)
+        write_table(delta, os.path.join(folder, "deltas", f"month={month}"), (*keys, "date"))
         done.add(month)
+        marker = spark.createDataFrame([(m,) for m in sorted(done)], "month string")
+        write_table(marker, os.path.join(folder, "progress"), sort_by=None)
     if not months:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in HISTORY_COLUMNS))
-    final = spark.read.parquet(os.path.join(folder, "versions", f"upto={months[-1]}"))
-    return final.select(*HISTORY_COLUMNS)
+    deltas = spark.read.option("basePath", os.path.join(folder, "deltas")).parquet(
+        *(os.path.join(folder, "deltas", f"month={m}") for m in months))
+    value_cols = [c for c in HISTORY_COLUMNS if c not in (*keys, "date")]
+    latest = (deltas.groupBy(*keys, "date")
+              .agg(F.max_by(F.struct(*value_cols), F.col("month")).alias("r"))
+              .select(*keys, "date", "r.*"))
+    return write_table(latest, os.path.join(folder, "table"), (*keys, "date")).select(*HISTORY_COLUMNS)
