@@ -168,10 +168,13 @@ def shown(value: Column, decimals: int) -> Column:
 
     The mean is first snapped to 9 decimals, so the last-bit noise of a
     parallel sum cannot push a value across a rounding half; halves round
-    away from zero.
+    away from zero, and a negative mean that rounds to zero shows as ``-0``.
     """
-    rounded = F.round(F.round(value, 9), decimals)
-    return F.when(value.isNull(), F.lit("N/A")).otherwise(F.format_string(f"%.{decimals}f", rounded))
+    snapped = F.round(value, 9)
+    text = F.format_string(f"%.{decimals}f", F.round(snapped, decimals))
+    # A negative mean that rounds to zero keeps its sign ("-0"), as printf does.
+    signed = F.when((snapped < 0) & ~text.startswith("-"), F.concat(F.lit("-"), text)).otherwise(text)
+    return F.when(value.isNull(), F.lit("N/A")).otherwise(signed)
 
 
 def format_output(summary: DataFrame, keys=("subject_id",)) -> DataFrame:
