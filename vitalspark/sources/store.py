@@ -22,9 +22,12 @@ def write_table(df: DataFrame, path: str, sort_by=("subject_id",), partition_by=
     retries lost tasks, so rerunning a stopped load yields the same table.
     """
     target = _local(path)
-    for f in df.inputFiles():
-        if _local(f).startswith(target + "/") or _local(f) == target:
-            raise ValueError(f"refusing to overwrite {path}: the result reads from it")
+    # Only an existing folder can be read by ``df``; listing input files (all
+    # of them, on the driver) is needed only then.
+    if _exists(df.sparkSession, path):
+        for f in df.inputFiles():
+            if _local(f).startswith(target + "/") or _local(f) == target:
+                raise ValueError(f"refusing to overwrite {path}: the result reads from it")
     out = df.sortWithinPartitions(*partition_by, *sort_by) if (sort_by or partition_by) else df
     writer = out.write.mode("overwrite")
     if partition_by:
@@ -33,9 +36,11 @@ def write_table(df: DataFrame, path: str, sort_by=("subject_id",), partition_by=
     return df.sparkSession.read.parquet(path)
 
 
+def _exists(spark, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_if_written(spark, path: str) -> DataFrame | None:
     """The table at ``path`` if a finished write left it there, else None."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(hpath) else None
+    return spark.read.parquet(path) if _exists(spark, path.rstrip("/") + "/_SUCCESS") else None
