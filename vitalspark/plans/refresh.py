@@ -10,6 +10,7 @@ of inserted and updated days and unparsable dates.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -161,19 +162,27 @@ def refresh_tables(tables, load_ts, out_dir: str | None = None,
                    keys=("subject_id",)) -> DataFrame:
     """The four loads together, then the quality report over the new tables.
 
+    Without ``out_dir`` nothing is written and the loads stay lazy plans.
+
     Returns one row per subject and table with the load's counts beside the
     table's coverage and calorie anomalies.
     """
     def out(name):
         return os.path.join(out_dir, name) if out_dir else None
 
-    n = refresh_nutrition(tables.export_files, tables.meal_log, tables.nutrition_store, load_ts,
-                          out(NUTRITION_TABLE), keys)
-    a = refresh_activity(tables.export_files, tables.workout_log, tables.activity_store, load_ts,
-                         out(ACTIVITY_TABLE), keys)
-    b = refresh_body(tables.export_files, tables.scale_readings, tables.body_store, load_ts,
-                     out(BODY_TABLE), keys)
-    lab = refresh_labs(tables.report_pages, tables.lab_store, load_ts, out(LAB_TABLE))
+    # The four loads read and write disjoint tables, so their Spark jobs are
+    # submitted from four threads and share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = [
+            pool.submit(refresh_nutrition, tables.export_files, tables.meal_log,
+                        tables.nutrition_store, load_ts, out(NUTRITION_TABLE), keys),
+            pool.submit(refresh_activity, tables.export_files, tables.workout_log,
+                        tables.activity_store, load_ts, out(ACTIVITY_TABLE), keys),
+            pool.submit(refresh_body, tables.export_files, tables.scale_readings,
+                        tables.body_store, load_ts, out(BODY_TABLE), keys),
+            pool.submit(refresh_labs, tables.report_pages, tables.lab_store, load_ts,
+                        out(LAB_TABLE))]
+        n, a, b, lab = (j.result() for j in jobs)
     counts = (n.report.withColumn("table_name", F.lit(NUTRITION_TABLE))
               .unionByName(a.report.withColumn("table_name", F.lit(ACTIVITY_TABLE)))
               .unionByName(b.report.withColumn("table_name", F.lit(BODY_TABLE))))
