@@ -92,8 +92,8 @@ def test_history_rebuild_resumes_and_matches_newest_file_per_day(spark):
     out = scratch()
     first = history.rebuild_nutrition_history(spark, t.export_files, t.meal_log, out)
     rows = sorted(tuple(r) for r in first.collect())
-    progress = spark.read.parquet(os.path.join(out, "progress")).count()
-    assert progress > 0
+    months = [m for m in os.listdir(os.path.join(out, "deltas")) if m.startswith("month=")]
+    assert months and all(os.path.exists(os.path.join(out, "deltas", m, "_SUCCESS")) for m in months)
     again = history.rebuild_nutrition_history(spark, t.export_files, t.meal_log, out)
     assert sorted(tuple(r) for r in again.collect()) == rows
     per_file = history.daily_per_file(t.export_files, t.meal_log)

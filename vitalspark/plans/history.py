@@ -8,9 +8,9 @@ runs in steps, each written to the shared work folder:
 1. one pass over the meal rows gives daily sums per file, stored partitioned
    by the file's mtime month;
 2. months are replayed in order: each month's newest file per day (a grouped
-   ``max_by`` on ``(mtime, path)``) is written as that month's delta, then a
-   progress marker records the month, so a restarted job resumes after the
-   last finished month and never redoes or loses one;
+   ``max_by`` on ``(mtime, path)``) is written as that month's delta.  The
+   write's commit marker records the finished month, so a restarted job
+   resumes after the last finished month and never redoes or loses one;
 3. the deltas are compacted: per day, the row of the latest month wins, which
    is what upserting the months one after another leaves behind.
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from vitalspark.operators.daily import nutrition_daily_of
 from vitalspark.schemas import NUTRIENTS
 from vitalspark.sources.exports import csv_candidates, header_ok
-from vitalspark.sources.store import read_if_written, write_table
+from vitalspark.sources.store import committed, read_if_written, write_table
 
 HISTORY_COLUMNS = ("subject_id", "date", "source_file", "calories", *NUTRIENTS, "meal_count")
 
@@ -66,8 +66,8 @@ def rebuild_nutrition_history(spark: SparkSession, export_files: DataFrame, meal
                               folder: str, keys=("subject_id",)) -> DataFrame:
     """Replay every qualifying meal export through the daily upsert; see module doc.
 
-    ``folder`` holds the per-file sums, the monthly deltas, the progress
-    markers and the rebuilt table; rerunning with the same folder resumes.
+    ``folder`` holds the per-file sums, the monthly deltas and the rebuilt
+    table; rerunning with the same folder resumes.
     """
     per_file_path = os.path.join(folder, "daily_per_file")
     per_file = read_if_written(spark, per_file_path)
@@ -75,17 +75,13 @@ def rebuild_nutrition_history(spark: SparkSession, export_files: DataFrame, meal
         per_file = write_table(daily_per_file(export_files, meal_log, keys), per_file_path,
                                sort_by=(*keys, "date"), partition_by=("month",))
     months = [r["month"] for r in per_file.select("month").distinct().orderBy("month").collect()]
-    progress = read_if_written(spark, os.path.join(folder, "progress"))
-    done = set() if progress is None else {r["month"] for r in progress.collect()}
     for month in months:
-        if month in done:
+        delta_path = os.path.join(folder, "deltas", f"month={month}")
+        if committed(spark, delta_path):
             continue
         delta = newest_file_per_day(per_file.where(F.col("month") == month), keys) \
             .select(*HISTORY_COLUMNS, "mtime")
-        write_table(delta, os.path.join(folder, "deltas", f"month={month}"), (*keys, "date"))
-        done.add(month)
-        marker = spark.createDataFrame([(m,) for m in sorted(done)], "month string")
-        write_table(marker, os.path.join(folder, "progress"), sort_by=None)
+        write_table(delta, delta_path, (*keys, "date"))
     if not months:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in HISTORY_COLUMNS))
     deltas = spark.read.option("basePath", os.path.join(folder, "deltas")).parquet(

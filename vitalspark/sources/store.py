@@ -41,6 +41,11 @@ def _exists(spark, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def committed(spark, path: str) -> bool:
+    """True when a write to ``path`` finished (Spark's committer left ``_SUCCESS``)."""
+    return _exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def read_if_written(spark, path: str) -> DataFrame | None:
     """The table at ``path`` if a finished write left it there, else None."""
-    return spark.read.parquet(path) if _exists(spark, path.rstrip("/") + "/_SUCCESS") else None
+    return spark.read.parquet(path) if committed(spark, path) else None
