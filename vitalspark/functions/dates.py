@@ -70,7 +70,3 @@ def date_from_stem(stem: Column) -> Column:
     m, d, y = (F.regexp_extract(stem, REPORT_STEM, i).try_cast("int") for i in (1, 2, 3))
     year = F.when(y < 50, y + 2000).when(y < 100, y + 1900).otherwise(y)
     return F.when(stem.rlike(REPORT_STEM), iso_date_text(year, m, d)).try_cast("date")
-
-
-def date_from_report_name(path: Column) -> Column:
-    return date_from_stem(file_stem(path))

@@ -54,21 +54,6 @@ def daily_in_range(daily: DataFrame, start_date, end_date) -> DataFrame:
     return daily.where(F.col("date").between(_as_date(start_date), _as_date(end_date)))
 
 
-def window_bounds(daily: DataFrame, preset, keys=("subject_id",)) -> DataFrame:
-    """Per subject, the dates of a preset period counted back from its newest day.
-
-    ``preset`` is a number of days n (the window spans anchor - n .. anchor, so
-    7 covers 8 dates) or ``'all'`` for the subject's first to last date.
-    """
-    bounds = daily.groupBy(*keys).agg(F.min("date").alias("first_date"),
-                                      F.max("date").alias("end_date"))
-    if str(preset) == "all":
-        start = F.col("first_date")
-    else:
-        start = F.date_sub(F.col("end_date"), int(preset))
-    return bounds.select(*keys, start.alias("start_date"), "end_date")
-
-
 def preset_window_days(daily: DataFrame, preset, keys=("subject_id",)) -> DataFrame:
     """Each subject's daily rows inside its own preset window, with the bounds.
 

@@ -131,7 +131,7 @@ def refresh_body(export_files: DataFrame, scale_readings: DataFrame, store: Data
                          BODY_TABLE, out_path, keys)
     result.skipped = skipped
     if out_path:
-        staged = spark_read(staged, out_path.rstrip("/") + "_batch")
+        staged = staged.sparkSession.read.parquet(out_path.rstrip("/") + "_batch")
     result.warnings = daily.body_outliers(staged.where(F.col("date").isNotNull()),
                                           weight_bounds, fat_bounds, keys)
     if out_path:
@@ -139,10 +139,6 @@ def refresh_body(export_files: DataFrame, scale_readings: DataFrame, store: Data
     return result
 
 
-def spark_read(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.parquet(path)
-
-
 def refresh_labs(report_pages: DataFrame, store: DataFrame, load_ts,
                  out_path: str | None = None, strict: bool = False) -> LoadResult:
     """Every report page parsed and the results not yet stored inserted.

@@ -35,7 +35,6 @@ from vitalspark.plans.history import qualifying_meal_files
 from vitalspark.schemas import NUTRIENTS
 from vitalspark.sources.store import write_table
 
-STREAM_COLUMNS = ("subject_id", "date", "source_file", "calories", *NUTRIENTS, "meal_count")
 _SUMS = ("calories_exact", *NUTRIENTS, "meal_count")
 
 
