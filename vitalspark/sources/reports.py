@@ -36,15 +36,21 @@ def _decode_batches(decoder: Callable[[bytes], list[str]]):
     return decode
 
 
-def read_report_files(spark: SparkSession, folder: str, decoder=text_pages,
+def read_report_files(spark: SparkSession, folder: str, decoder=None,
                       glob: str = "*") -> DataFrame:
     """Every report file below ``folder`` as pages ``(file, subject_id, mtime, page_no, text, error)``.
 
     Files are listed and read by Spark's binaryFile source and decoded on the
     executors in Arrow batches; the subject comes from a ``subject_id=<n>``
     folder in the path.  A file the decoder cannot read yields one row with
-    its error and no page.  The decoder is the only Python in the lab path.
+    its error and no page.  The decoder is the only Python in the lab path;
+    by default it reads UTF-8 text with form-feed page breaks, defined here so
+    it travels to the executors with the task rather than needing this
+    package installed there.
     """
+    if decoder is None:
+        def decoder(content: bytes) -> list[str]:
+            return content.decode("utf-8").split("\f")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(folder)
              .select(F.col("path").alias("file"),
