@@ -9,8 +9,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from vitalspark.session import build_session, work_dir
 
-DATA = os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +16,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     work_dir(session)
     yield session
-
-
-def folder(name: str) -> str:
-    return os.path.join(DATA, name)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from paths import folder
 from vitalspark.operators import analytics as an
 from vitalspark.plans import export, refresh
 from vitalspark.tables import Tables

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from conftest import folder
+from paths import folder
 from vitalspark.operators import analytics as an
 from vitalspark.plans import catalog
 from vitalspark.tables import Tables

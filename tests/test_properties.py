@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import folder
+from paths import folder
 from vitalspark.operators import analytics as an
 from vitalspark.operators import loads
 from vitalspark.plans import catalog

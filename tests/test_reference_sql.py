@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from conftest import folder
+from paths import folder
 from vitalspark.plans import catalog
 from vitalspark.plans.oracles import reference_sql
 

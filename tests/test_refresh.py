@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from paths import folder
 from vitalspark.plans import refresh
 from vitalspark.schemas import NUTRIENTS, NUTRITION_COLUMNS
 from vitalspark.tables import Tables

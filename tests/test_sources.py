@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from paths import folder
 from vitalspark.operators import labs
 from vitalspark.plans import catalog, export, history
 from vitalspark.sources import exports, reports, snapshots
