@@ -52,3 +52,9 @@ def test_scans_read_only_needed_columns(spark):
 def test_daily_view_shuffles_once(spark):
     text = plan(catalog.daily_health(spark, folder("sf0.001")))
     assert text.count("Exchange (") == 1 and "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["latest_abnormal", "daily_preview"])
+def test_top_k_is_cut_before_the_shuffle(spark, name):
+    text = plan(getattr(catalog, name)(spark, folder("sf0.001")))
+    assert "WindowGroupLimit" in text
