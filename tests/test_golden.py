@@ -289,3 +289,48 @@ def test_panel_carries_across_pages_of_one_file(spark):
            for r in labs.panel_carry_forward(labs.report_lines(pages)).collect()}
     assert got == {("/r/a.pdf", 1): "CBC (INCLUDES DIFF/PLT)", ("/r/a.pdf", 2): "CBC (INCLUDES DIFF/PLT)",
                    ("/r/b.pdf", 1): "Uncategorized"}
+
+
+@pytest.mark.parametrize("cell, value, flag, text", [
+    ("105.0 H", 105.0, "H", "105.0 H"), ("NEGATIVE", None, None, "NEGATIVE"), ("NORMAL", None, "L", "NORMAL"),
+    ("5.9", 5.9, None, "5.9"), (None, None, None, None), ("", None, None, None), ("  ", None, None, "")])
+def test_bare_result_cells(spark, cell, value, flag, text):
+    from vitalspark.functions.labtext import value_and_flag
+    v = value_and_flag(F.col("c"))
+    got = spark.createDataFrame([(cell,)], "c string").select(v["value"], v["flag"], v["text"]).first()
+    assert tuple(got) == (value, flag, text)
+
+
+def test_missing_columns_are_named_in_required_order(spark):
+    from vitalspark.sources.exports import missing_columns
+    files = spark.createDataFrame(
+        [("/a.csv", 1, "meals", "Date, Meal Name ,Calories,Fat"), ("/b.csv", 1, "workouts", "Type,Date,Calories"),
+         ("/c.csv", 1, "scale", "Time of Measurement,Weight(lb),BMI,Body Fat(%)"), ("/d.pdf", 1, "lab_reports", None)],
+        "path string, subject_id bigint, source string, header string")
+    got = {r["path"]: r["missing"] for r in missing_columns(files).collect()}
+    assert got == {"/a.csv": ["Meal", "Protein (g)", "Carbohydrates (g)", "Fat (g)"], "/b.csv": ["Activity Type"]}
+
+
+def test_header_names_map_to_stored_columns(spark):
+    from vitalspark.sources.exports import standardize_columns
+    files = spark.createDataFrame(
+        [("meals", "Date,Meal,Fat (g),Fat,Vitamin A,Meal Name"), ("workouts", "Activity Type,Calories,Steps"),
+         ("scale", "Time of Measurement,Weight(kg),BMR(kcal),Remarks")], "source string, header string")
+    got = {(r["source"], r["header_name"]): r["target"] for r in standardize_columns(files).collect()}
+    assert got == {("meals", "Date"): "date", ("meals", "Meal"): None, ("meals", "Fat (g)"): "fat_g",
+                   ("meals", "Fat"): None, ("meals", "Vitamin A"): "vitamin_a", ("meals", "Meal Name"): None,
+                   ("workouts", "Activity Type"): None, ("workouts", "Calories"): "calories_burned",
+                   ("workouts", "Steps"): "steps", ("scale", "Time of Measurement"): "date",
+                   ("scale", "Weight(kg)"): None, ("scale", "BMR(kcal)"): "bmr_kcal", ("scale", "Remarks"): None}
+
+
+@pytest.mark.parametrize("ref, low, high, unit", [
+    ("65-99 mg/dL", 65.0, 99.0, "mg/dL"), ("> OR = 40 mg/dL", 40.0, None, "mg/dL"), ("<150", None, 150.0, None),
+    (">=40", None, None, None), ("< OR = 5 /HPF", None, None, None), ("<= 5.7 %", None, 5.7, "%"),
+    ("3.8 - 10.8 Thousand/uL", 3.8, 10.8, "Thousand/uL"), ("1.001-1.035", 1.001, 1.035, None),
+    ("NEGATIVE pg/mL", None, None, "pg/mL")])
+def test_reference_range_bounds_and_units(spark, ref, low, high, unit):
+    from vitalspark.functions import labtext as lt
+    c = F.col("r")
+    got = spark.createDataFrame([(ref,)], "r string").select(lt.range_low(c), lt.range_high(c), lt.result_unit(c)).first()
+    assert tuple(got) == (low, high, unit)
