@@ -8,20 +8,27 @@ gets the language whose vector has the greatest cosine with its own.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
-_NO_LETTERS = regex.compile(r"\P{L}+")
+_SPACE = ord(" ")
 _SEQUENCES_HELD = 40_000
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter(map(str.isalpha, map(chr, range(sys.maxunicode + 1))), bool, sys.maxunicode + 1)
+
+
 class SequenceVectors:
     """Vectors of three-letter sequences, made when first met and held up to a bound."""
 
@@ -49,8 +56,10 @@ class SequenceVectors:
 
     def of(self, sequences: np.ndarray) -> np.ndarray:
         """Table rows of the sequences, which must fit in."""
-        rows = self.rows
-        return np.array([rows[s] if s in rows else self._row(s) for s in sequences.tolist()], np.int64)
+        found = list(map(self.rows.get, sequences.tolist()))
+        if None in found:
+            found = [self._row(s) if row is None else row for s, row in zip(sequences.tolist(), found)]
+        return np.array(found, np.int64)
 
 
 def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
@@ -58,10 +67,11 @@ def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
 
     Letters are taken in lower case, and all that stands between two words is one space.
     """
-    spaced = _NO_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    if not spaced:
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le") if text else b"", np.uint32).astype(np.int64)
+    letter = _letters()[codes]
+    if not letter.any():
         return None
-    codes = np.frombuffer(f" {spaced} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+    codes = np.where(letter, codes, _SPACE)[letter | np.append(True, letter[:-1])]
     return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
 
 
