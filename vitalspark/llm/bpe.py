@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import heapq
 import json
-from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 
 # How the vocabulary's tokenizer cuts a text into words before it merges bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-WORDS_HELD = 300_000
+WORDS_HELD = 600_000
 TEXTS_AT_ONCE = 256
+PAIR = 20  # bits for the second token of a pair
+_NONE = np.empty(0, np.int32)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -40,27 +42,41 @@ class Bpe:
         spec = json.loads(vocabulary)
         vocab, letters = spec["model"]["vocab"], _byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
-        self.first = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
+        bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
+        bytes_of |= {i: token.encode() for token, i in self.special.items()}
+        self.table = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.first = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int32)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.rank = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(pairs)}
+        self.rank = {vocab[a] << PAIR | vocab[b]: r for r, (a, b) in enumerate(pairs)}
         self.merged = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        first = self.first.tolist()
+        self.byte_rank = np.array([[self.rank.get(a << PAIR | b, -1) for b in first] for a in first], np.int32)
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.held: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Token ids of each word, all words merged together."""
-        ids, starts = array("i", [-1]), []
-        for word in words:
-            starts.append(len(ids))
-            ids.extend([self.first[b] for b in word.encode()])
-            ids.append(-1)
-        after, before = array("i", range(1, len(ids) + 1)), array("i", range(-1, len(ids) - 1))
-        rank, places = self.rank, {}
-        for i, pair in enumerate(zip(ids, ids[1:])):
-            if (r := rank.get(pair)) is not None:
-                places.setdefault(r, []).append(i)
+        self.held: dict[str, bytes] = {}
+
+    def _index(self, raw: np.ndarray, ends: np.ndarray) -> dict[int, list[int]]:
+        """For each rank, all places in the batch where its pair of bytes stands, in order."""
+        ranks = np.append(self.byte_rank[raw[:-1], raw[1:]], -1)
+        ranks[ends] = -1
+        places = np.flatnonzero(ranks >= 0)
+        places = places[np.argsort(ranks[places], kind="stable")]
+        active, begins = np.unique(ranks[places], return_index=True)
+        places = places.tolist()
+        return {r: places[a:b] for r, a, b in zip(active.tolist(), begins.tolist(), [*begins[1:].tolist(), len(places)])}
+
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as 32-bit integers, all words merged together."""
+        if not words:
+            return []
+        coded = [w.encode() for w in words]
+        raw = np.frombuffer(b"".join(coded), np.uint8)
+        stops = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
+        starts, n = np.append(0, stops[:-1]), len(raw)
+        places = self._index(raw, stops - 1)
+        # Each token's neighbours in its word; place n stands for none.
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[stops - 1], before[starts] = n, n
+        ids, after, before, rank = [*self.first[raw].tolist(), -1], after.tolist(), before.tolist(), self.rank.get
         active = list(places)
         heapq.heapify(active)
         while active:
@@ -71,18 +87,27 @@ class Bpe:
                 if ids[i] != left or ids[j] != right:
                     continue
                 ids[i], ids[j] = whole, -2
-                k, h = after[j], before[i]
+                h, k = before[i], after[j]
                 after[i], before[k] = k, i
-                for at, pair in ((h, (ids[h], whole)), (i, (whole, ids[k]))):
-                    if (new := rank.get(pair)) is not None:
-                        if new not in places:
-                            places[new] = []
-                            heapq.heappush(active, new)
-                        places[new].append(at)
-        done, ends = [], [s - 1 for s in starts[1:]] + [len(ids) - 1]
-        for start, end in zip(starts, ends):
-            done.append(tuple(t for t in ids[start:end] if t >= 0))
-        return done
+                new = rank(ids[h] << PAIR | whole)
+                if new is not None:
+                    if new in places:
+                        places[new].append(h)
+                    else:
+                        places[new] = [h]
+                        heapq.heappush(active, new)
+                new = rank(whole << PAIR | ids[k]) if k < n else None
+                if new is not None:
+                    if new in places:
+                        places[new].append(i)
+                    else:
+                        places[new] = [i]
+                        heapq.heappush(active, new)
+        left = np.array(ids[:n], np.int32)
+        alive = left >= 0
+        tokens = left[alive].tobytes()
+        cuts = [0, *(np.cumsum(alive)[stops - 1] * 4).tolist()]
+        return [tokens[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _parts(self, text: str) -> list[str]:
         if self.split is None or not any(s in text for s in self.special):
@@ -90,20 +115,27 @@ class Bpe:
         parts = self.split.split(text)
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else WORDS.findall(part))]
 
-    def encode(self, texts: list[str | None]) -> list[array]:
-        """Token ids of each text; a missing text counts as empty."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as 32-bit integers; a missing text counts as empty."""
         cut = [self._parts(t) if t else [] for t in texts]
-        held = self.held
-        new = list({w for words in cut for w in words if w not in held})
-        if len(held) + len(new) > WORDS_HELD:
-            held = self.held = {}
-            new = list({w for words in cut for w in words})
-        held.update(zip(new, self.merge(new)))
-        held.update({s: (i,) for s, i in self.special.items()})
-        return [array("i", chain.from_iterable(map(held.__getitem__, words))) for words in cut]
+        seen = set().union(*cut)
+        new = [w for w in seen if w not in self.held]
+        if len(self.held) + len(new) > WORDS_HELD:
+            self.held, new = {}, list(seen)
+        self.held.update(zip(new, self.merge(new)))
+        self.held.update({s: np.int32(i).tobytes() for s, i in self.special.items()})
+        return [b"".join(map(self.held.__getitem__, words)) for words in cut]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids; those outside the vocabulary are left out."""
+        known = ids[(ids >= 0) & (ids < len(self.table))]
+        return b"".join(map(self.table.__getitem__, known.tolist())).decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def _bpe(vocabulary: str) -> Bpe:
+    """One for each Python process, so that tasks share the words met before."""
+    return Bpe(vocabulary)
 
 
 def _add(docs: DataFrame, name: str, kind: T.DataType, make) -> DataFrame:
@@ -131,15 +163,12 @@ def encode(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> Dat
         vocabulary = file.read()
 
     def make():
-        bpe = Bpe(vocabulary)
+        bpe = _bpe(vocabulary)
 
         def column(part: pa.RecordBatch) -> pa.Array:
             found = bpe.encode(part.column(text_col).to_pylist())
-            ends = array("i", [0])
-            for ids in found:
-                ends.append(ends[-1] + len(ids))
-            values = array("i", chain.from_iterable(found))
-            return pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()), pa.array(memoryview(values), pa.int32()))
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
         return column
 
     return _add(docs, "token_ids", T.ArrayType(T.IntegerType()), make)
@@ -154,11 +183,11 @@ def decode(encoded: DataFrame, vocabulary_file: str, ids_col: str = "token_ids")
         vocabulary = file.read()
 
     def make():
-        bpe = Bpe(vocabulary)
+        bpe = _bpe(vocabulary)
 
         def column(part: pa.RecordBatch) -> pa.Array:
-            return pa.array([bpe.decode([i for i in ids if i in bpe.bytes_of] if ids else [])
-                             for ids in part.column(ids_col).to_pylist()], pa.string())
+            return pa.array([bpe.decode(ids.values.drop_null().to_numpy(zero_copy_only=False) if ids.is_valid else _NONE)
+                             for ids in part.column(ids_col)], pa.string())
         return column
 
     return _add(encoded, "decoded", T.StringType(), make)
