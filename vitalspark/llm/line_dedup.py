@@ -21,15 +21,23 @@ from vitalspark.llm.scratch import saved
 from vitalspark.llm.words import mix, word_hashes, words
 
 MIN_WORDS = 8
+LINES_AT_ONCE = 2000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
-def _powers(n: int) -> np.ndarray:
+def _accumulated(n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n - 1, _BASE, np.uint64)]), dtype=np.uint64)
 
 
+_FIRST_POWERS = _accumulated(4096)
+
+
+def _powers(n: int) -> np.ndarray:
+    return _FIRST_POWERS[:n] if n <= len(_FIRST_POWERS) else _accumulated(n)
+
+
 def variants(hashes: np.ndarray) -> np.ndarray:
     """Hash of a line's words in order, then its hash without the first word, the second, and so on."""
     total = np.cumsum(hashes * _powers(len(hashes)), dtype=np.uint64)
@@ -46,13 +54,14 @@ def ends(hashes: np.ndarray) -> list[int]:
     found = []
     for n in {1 << ((len(hashes) - short) // 2).bit_length() - 1 for short in (1, 2)}:
         powers = _powers(n)
-        found += [(hashes[:n] * powers).sum(dtype=np.uint64) ^ _START, (hashes[-n:] * powers).sum(dtype=np.uint64) ^ _END]
+        found += [np.dot(hashes[:n], powers) ^ _START, np.dot(hashes[-n:], powers) ^ _END]
     return mix(np.array(found, np.uint64)).view(np.int64).tolist()
 
 
-def _long_lines(text: str | None, least: int) -> Iterator[tuple[int, np.ndarray]]:
+def _long_lines(text: str | None, least: int, wanted: set[int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Word hashes of the lines, or those ``wanted``, that have enough words."""
     for number, line in enumerate(text.split("\n") if text else ()):
-        found = words(line)
+        found = words(line) if wanted is None or number in wanted else ()
         if len(found) >= least:
             yield number, word_hashes(found)
 
@@ -75,12 +84,17 @@ def _emit_variants(least: int):
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for id_, print_, text, lines in zip(batch["id"], batch["print"], batch["text"], batch["lines"]):
                 wanted, all_lines = set(lines), text.split("\n")
-                for number, h in _long_lines(text, least):
-                    if number in wanted:
-                        yield pd.DataFrame({"id": id_, "print": print_, "line": number, "variant": variants(h).view(np.int64),
-                                            "gap": np.arange(-1, len(h)), "said": [all_lines[number]] + [None] * len(h)})
+                found += [(id_, print_, number, all_lines[number], variants(h).view(np.int64))
+                          for number, h in _long_lines(text, least, wanted)]
+            for at in range(0, len(found), LINES_AT_ONCE):
+                id_, print_, number, said, keys = zip(*found[at:at + LINES_AT_ONCE])
+                count = np.array([len(k) for k in keys])
+                place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                table = pd.DataFrame({"id": id_, "print": print_, "line": number, "said": said}).loc[np.repeat(np.arange(len(count)), count)]
+                yield table.assign(said=table["said"].where(place == 0, None), variant=np.concatenate(keys), gap=place - 1)
     return run
 
 
