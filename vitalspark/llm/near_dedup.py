@@ -6,9 +6,9 @@ folded into a parity bitmap, the odd sketch: the more bits two bitmaps differ in
 similar the sets, and near the top of the scale this estimate is precise, so most false
 candidates go without a look at their sets.  What remains is confirmed on the full sets.
 
-Documents with the same set are handled as one.  In each band each set is first compared
-with the least set only, and sets already known to be connected are not compared again; a
-group of n near copies so costs about n comparisons.
+Documents with the same set are handled as one.  Each band first chooses one set at random, and
+every set is compared with the most similar of those chosen for it; sets that links connect by
+then are not compared again.  A group of n near copies so costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from vitalspark.llm.words import mix, shingles
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
+TURNS = 2
 _TIMES = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _PLUS = mix(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
 _SAMPLE = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
@@ -106,10 +107,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "do
     firsts = signed.join(classes.select(F.col("first").alias("row")), "row", "left_semi")
 
     band = firsts.select("row", F.explode("bands").alias("band"))
-    least = band.groupBy("band").agg(F.min("row").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = saved(band.join(least, "band"), "bands")
+    common = band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = saved(band.join(common, "band", "left_semi"), "bands")
     candidates = saved(shared.select("row").distinct().join(signed.select("row", "n_shingles", "sketch"), "row"), "candidates")
-    sets = saved(rows.select("row", "text").join(candidates.select("row"), "row", "left_semi")
+    # The candidates grow with the corpus, so they are never broadcast, however few a corpus has.
+    sets = saved(rows.select("row", "text").join(candidates.select("row").hint("merge"), "row", "left_semi")
                  .mapInPandas(_sets, "row long, shingles array<long>"), "shingles")
 
     # A quarter of the way from what the threshold gives to what unrelated sets give is over four
@@ -119,17 +121,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "do
     alike = ((bits <= most) & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * round(similarity * 100))
              & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * round(similarity * 100)))
 
-    # First each set with the most similar of its bands' least sets.
-    near = (shared.where("row > least").select("row", "least").distinct()
-            .join(candidates.alias("x"), "row")
-            .join(candidates.withColumnRenamed("row", "least").alias("y"), "least")
-            .where(alike).groupBy("row").agg(F.min_by("least", F.struct(bits, "least")).alias("least")))
-    links = saved(_confirmed(near.select(F.col("row").alias("a"), F.col("least").alias("b")), sets, similarity), "links")
-    group = saved(components(links), "groups")
+    # First each set with the most similar of the sets that its bands choose at random.
+    links, grouped = None, shared.withColumn("component", F.col("row"))
+    for turn in range(TURNS):
+        draw = F.struct(F.xxhash64("row", "band", F.lit(turn)), F.col("row").alias("chosen"), F.col("component").alias("its"))
+        choice = grouped.groupBy("band").agg(F.min(draw).alias("draw")).select("band", "draw.chosen", "draw.its")
+        near = (grouped.join(choice, "band").where("component <> its").select("row", "chosen").distinct()
+                .join(candidates.alias("x"), "row")
+                .join(candidates.withColumnRenamed("row", "chosen").alias("y"), "chosen")
+                .where(alike).groupBy("row").agg(F.min_by("chosen", F.struct(bits, "chosen")).alias("chosen")))
+        found = _confirmed(near.select(F.col("row").alias("a"), F.col("chosen").alias("b")), sets, similarity)
+        links = saved(found.union(group.select("node", "component")) if links else found, "links")
+        group = saved(components(links), "groups")
+        grouped = (shared.join(group, F.col("row") == F.col("node"), "left")
+                   .select("row", "band", F.coalesce("component", "row").alias("component")))
 
     # Then all pairs of a band that these links don't connect yet.
-    grouped = (shared.select("row", "band").join(group, F.col("row") == F.col("node"), "left")
-               .select("row", "band", F.coalesce("component", "row").alias("component")))
     open_bands = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("band"))
     rest = saved(grouped.join(open_bands, "band", "left_semi").join(candidates, "row"), "open-bands")
