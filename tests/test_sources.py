@@ -69,6 +69,25 @@ def test_csv_layouts_are_matched_by_name(spark):
     assert rows["Walk"]["steps"] == "500" and rows["Walk"]["subject_id"] == 2
 
 
+def test_csv_names_with_signs_and_long_accented_files(spark):
+    root = scratch()
+    header = "Activity Type,Date,Calories\n"
+    write(os.path.join(root, "subject_id=1", "garmin", "Activities (1) 50%+.csv"), "\ufeff" + header + "Run,2026-01-05,--\n")
+    write(os.path.join(root, "subject_id=2", "garmin", "b.csv"), header + "x" + "Vélo,2026-01-05,\"2,150\"\n" * 4000)
+    listing = exports.list_export_files(spark, root)
+    assert {r["header"] for r in listing.collect()} == {header.strip()}
+    rows = exports.csv_scan(spark, listing, "workouts").groupBy("subject_id", "calories").count().collect()
+    assert {tuple(r) for r in rows} == {(1, "--", 1), (2, "2,150", 4000)}
+
+
+def test_number_text_is_the_shortest_decimal(spark):
+    from vitalspark.functions.labtext import number_text
+    cases = {0.12345678901234: "0.12345678901234", 1e-12: "0.000000000001", 1e30: "1" + "0" * 30 + ".0",
+             12345678.9: "12345678.9", 2e7: "20000000.0", 5.0: "5.0"}
+    rows = spark.createDataFrame([(k,) for k in cases], "x double").select("x", number_text(F.col("x")).alias("t")).collect()
+    assert {r["x"]: r["t"] for r in rows} == cases
+
+
 def test_malformed_csv_fails_the_scan(spark):
     root = scratch()
     write(os.path.join(root, "subject_id=1", "garmin", "a.csv"),

@@ -75,10 +75,12 @@ def split_at_marker(line: Column) -> tuple[Column, Column]:
 
 def number_text(value: Column) -> Column:
     """A double as its shortest decimal with at least one digit after the point."""
-    fixed = value.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(fixed, "0+$", "")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.coalesce(plain, value.cast("string"))
+    text = value.cast("string")
+    # Very large and very small doubles print with an exponent; decimals don't.
+    large = F.coalesce(F.regexp_replace(text.try_cast("decimal(38,9)").cast("string"), r"(\.\d+?)0+$", "$1"),
+                       F.concat(text.try_cast("decimal(38,0)").cast("string"), F.lit(".0")))
+    tiny = F.regexp_replace(text.try_cast("decimal(38,37)").cast("string"), "0+$", "")
+    return F.when(~text.contains("E"), text).otherwise(F.coalesce(F.when(F.abs(value) < 1, tiny), large, text))
 
 
 def numeric_result(test_info: Column) -> dict[str, Column]:

@@ -9,6 +9,7 @@ shared work folder (``spark.checkpoint.dir``) and return what they report.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,12 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def output_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where a query writes: the shared work folder, per application, input
-    folder, query and load time.  Within one application a rerun replaces
-    its own earlier output; separate applications never share a folder."""
+    """Where a query writes: a new folder for every call, below the shared work
+    folder, so that the results of earlier calls stay readable."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     stamp = d.LOAD_TS.replace(" ", "T").replace(":", "")
     return run_folder(spark, "vitalspark", spark.sparkContext.applicationId, tag, name,
-                      f"load_ts={stamp}")
+                      uuid.uuid4().hex, f"load_ts={stamp}")
 
 
 def _daily(t: Tables) -> DataFrame:

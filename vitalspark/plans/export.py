@@ -13,7 +13,8 @@ from vitalspark.operators.lab_analytics import lab_panel_filter
 LAB_EXPORT_COLUMNS = ("test_date", "panel_name", "test_name", "result_value", "result_text",
                       "result_flag", "result_unit", "reference_range_text", "reference_range_low",
                       "reference_range_high", "is_abnormal", "notes", "lab_name")
-CSV_OPTIONS = {"emptyValue": "", "nullValue": "", "escape": '"', "quote": '"'}
+CSV_OPTIONS = {"emptyValue": "", "nullValue": "", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def _csv_line(cols) -> F.Column:

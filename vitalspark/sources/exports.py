@@ -89,14 +89,18 @@ def header_ok(source: Column, header: Column) -> Column:
                                            F.lit(False))
 
 
+# A meal header names a nutrient in capitalised words: ``Vitamin A`` is ``vitamin_a``.
+NUTRIENT_NAMES = {n.replace("_", " ").title(): n for n in NUTRIENTS}
+
+
 def _target(source: Column, name: Column) -> Column:
     out = F.lit(None).cast("string")
     for src in reversed(CSV_SOURCES):
         mapping = F.create_map(*[F.lit(x) for kv in HEADER_TARGETS[src].items() for x in kv])
         mapped = F.try_element_at(mapping, name)
         if src == "meals":
-            snake = F.lower(F.replace(name, F.lit(" "), F.lit("_")))
-            mapped = F.coalesce(mapped, F.when(snake.isin(*NUTRIENTS), snake))
+            nutrients = F.create_map(*[F.lit(x) for kv in NUTRIENT_NAMES.items() for x in kv])
+            mapped = F.coalesce(mapped, F.try_element_at(nutrients, name))
         out = F.when(source == src, mapped).otherwise(out)
     return out
 
@@ -114,30 +118,35 @@ def standardize_columns(export_files: DataFrame) -> DataFrame:
 VENDOR_SOURCES = {"myfitnesspal": "meals", "garmin": "workouts", "fitindex": "scale"}
 
 
+def plain_path() -> Column:
+    """The path a row was read from, with spaces and other signs as they are in the name."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def list_export_files(spark: SparkSession, root: str) -> DataFrame:
     """The export listing of a folder tree: path, subject, source, mtime, size, header.
 
     Built with the binaryFile source; the header is the first line of a
-    ``.csv`` file (only its first 64 KiB are decoded), NULL for other files.
+    ``.csv`` file without a byte-order mark, NULL for other files.
     The source comes from a vendor folder (``myfitnesspal``, ``garmin``,
     ``fitindex``) anywhere in the path, the subject from ``subject_id=<n>``:
     ``<root>/subject_id=<n>/<vendor>/<file>`` for exports and
     ``<root>/subject_id=<n>/<file>.pdf`` for reports.  ``path`` is the
-    file's ``_metadata.file_path``, the same text CSV rows carry.
+    file's plain name, the same text CSV rows carry.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .withColumn("path", F.col("_metadata.file_path")))
+             .withColumn("path", plain_path()))
     vendor = F.regexp_extract("path", "/(" + "|".join(VENDOR_SOURCES) + ")/", 1)
     source = F.lit(None).cast("string")
     for folder, src in VENDOR_SOURCES.items():
         source = F.when(vendor == folder, F.lit(src)).otherwise(source)
     source = F.when(F.lower("path").endswith(".pdf"), F.lit("lab_reports")).otherwise(source)
-    head = F.substring_index(F.decode(F.substring("content", 1, 65536), "UTF-8"), "\n", 1)
+    head = F.make_valid_utf8(F.substring_index(F.col("content").cast("string"), "\n", 1))
     return files.select(
         "path", F.regexp_extract("path", r"subject_id=(\d+)", 1).try_cast("bigint").alias("subject_id"),
         source.alias("source"), F.col("modificationTime").cast("timestamp_ntz").alias("mtime"),
         F.col("length").alias("size_bytes"),
-        F.when(F.lower("path").endswith(".csv"), F.regexp_replace(head, "\r$", "")).alias("header"))
+        F.when(F.lower("path").endswith(".csv"), F.regexp_replace(head, "^\uFEFF|\r$", "")).alias("header"))
 
 
 # Vendor header name -> column of the raw export rows (meal_log, workout_log,
@@ -157,14 +166,11 @@ RAW_NAMES = {
 def raw_name(source: str, header_name: str) -> str | None:
     """Raw-row column of a vendor header name, None for names not carried."""
     mapped = RAW_NAMES[source].get(header_name)
-    snake = header_name.lower().replace(" ", "_")
-    if mapped is None and source == "meals" and snake in NUTRIENTS:
-        mapped = snake
-    return mapped
+    return NUTRIENT_NAMES.get(header_name) if mapped is None and source == "meals" else mapped
 
 
 def typed_export_rows(rows: DataFrame, source: str) -> DataFrame:
-    """Scanned text rows with the raw tables' types: meal nutrients and scale
+    """Rows of ``csv_scan`` as the daily rollups take them: scanned text rows with the raw tables' types: meal nutrients and scale
     measures as numbers; dates and workout numbers stay text for the cleaners."""
     from vitalspark.schemas import BODY_DOUBLES, BODY_INTS
     doubles = {"meals": ("calories", *NUTRIENTS), "scale": BODY_DOUBLES}.get(source, ())
@@ -186,8 +192,9 @@ def csv_scan(spark: SparkSession, listing: DataFrame, source: str,
     Files are grouped by header layout and each layout is read with its own
     all-string schema; ``enforceSchema=False`` checks every file's header
     against it, so columns are never matched by position.  ``mode='FAILFAST'``
-    stops on a malformed file.  Layouts are few (one per vendor format), so
-    only that short list reaches the driver.  Each row carries
+    stops on a malformed file.  All values stay text as exported; ``typed_export_rows``
+    gives them the raw tables' types.  The driver holds the layouts, which are few, and
+    the file paths of one layout at a time.  Each row carries
     ``export_file``, the path it was read from, and ``subject_id`` from the
     listing; columns absent from a layout are NULL.
     """
@@ -200,7 +207,7 @@ def csv_scan(spark: SparkSession, listing: DataFrame, source: str,
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
                .option("mode", mode).option("escape", '"').csv(paths))
-        cols = [F.col("_metadata.file_path").alias("export_file")]
+        cols = [plain_path().alias("export_file")]
         cols += [F.col(f"`{n}`").alias(raw_name(source, n)) for n in names if raw_name(source, n)]
         frames.append(raw.select(*cols))
     if not frames:
@@ -209,4 +216,4 @@ def csv_scan(spark: SparkSession, listing: DataFrame, source: str,
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     subjects = files.select(F.col("path").alias("export_file"), "subject_id")
-    return typed_export_rows(out.join(subjects, "export_file", "left"), source)
+    return out.join(subjects, "export_file", "left")
