@@ -1,14 +1,15 @@
 """Near-duplicate documents by banded MinHash and odd sketches.
 
 A document is its set of distinct five-word shingles.  MinHash samples of the set are
-grouped into bands; documents that agree in a band are candidates.  All samples are also
-folded into a parity bitmap, the odd sketch: the more bits two bitmaps differ in, the less
-similar the sets, and near the top of the scale this estimate is precise, so most false
-candidates go without a look at their sets.  What remains is confirmed on the full sets.
-
-Documents with the same set are handled as one.  Each band first chooses one set at random, and
-every set is compared with the most similar of those chosen for it; sets that links connect by
-then are not compared again.  A group of n near copies so costs about n comparisons.
+grouped into bands; documents that agree in a band are candidates.  Many more samples of each
+candidate are folded into a parity bitmap, the odd sketch: the more bits two bitmaps differ in,
+the less similar the sets, and near the top of the scale this estimate is precise, so most
+false candidates go without a look at their sets.  What remains is confirmed on the full sets.
+
+Documents with the same set are handled as one.  Each band first chooses the set whose bands are
+the most common, which in a group of near copies is the one that most resembles the others, then
+one at random, and every set is compared with the most similar of those chosen for it; sets that
+links connect by then are not compared again.  A group of n near copies so costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -28,23 +29,24 @@ from vitalspark.llm.words import mix, shingles
 # 32 bands of 5: at similarity 0.75 a pair misses all bands once in 5,000 times, at 0.8 once in 300,000.
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+SKETCH_SAMPLES, SKETCH_BITS = 1024, 2048
 TURNS = 2
-_TIMES = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_PLUS = mix(np.arange(1001, SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
-_SAMPLE = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
-_ROW = mix(np.arange(2001, 2001 + ROWS, dtype=np.uint64)) | np.uint64(1)
+_TIMES = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_PLUS = mix(np.arange(10_001, SKETCH_SAMPLES + 10_001, dtype=np.uint64)).astype(np.uint32)
+_SAMPLE = np.arange(SKETCH_SAMPLES, dtype=np.uint64) << np.uint64(32)
+_ROW = mix(np.arange(20_001, 20_001 + ROWS, dtype=np.uint64)) | np.uint64(1)
 _BAND = np.arange(BANDS, dtype=np.uint64)
 
-_SIGNED = "row long, n_shingles long, set string, bands array<long>, sketch array<long>"
+_SIGNED = "row long, n_shingles long, set string, bands array<long>"
+_SETS = "row long, n_shingles long, sketch array<long>, shingles array<long>"
 
 
-def minhash(hashes: np.ndarray) -> np.ndarray:
-    """The least value of each of ``SAMPLES`` hash functions over a set."""
+def minhash(hashes: np.ndarray, samples: int) -> np.ndarray:
+    """The least value of each of the first ``samples`` hash functions over a set."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    least = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(short), 2048):
-        np.minimum(least, (short[at:at + 2048, None] * _TIMES + _PLUS).min(axis=0), out=least)
+    least = np.full(samples, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (short[at:at + 512, None] * _TIMES[:samples] + _PLUS[:samples]).min(axis=0), out=least)
     return least
 
 
@@ -56,7 +58,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 
 def differing_bits(similarity: float) -> float:
     """Expected bits in which the odd sketches of two sets of this similarity differ."""
-    return SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * SAMPLES * (1 - similarity)))
+    return SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * SKETCH_SAMPLES * (1 - similarity)))
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,17 +67,20 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, text in zip(batch["row"], batch["text"]):
             found = shingles(text)
             if not len(found):
-                signed.append((row, 0, None, None, None))
+                signed.append((row, 0, None, None))
                 continue
-            samples = minhash(found)
+            samples = minhash(found, SAMPLES)
             keys = mix((samples.reshape(BANDS, ROWS) * _ROW).sum(axis=1, dtype=np.uint64) + _BAND)
-            signed.append((row, len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), keys.view(np.int64), odd_sketch(samples)))
-        yield pd.DataFrame(signed, columns=["row", "n_shingles", "set", "bands", "sketch"])
+            signed.append((row, len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), keys.view(np.int64)))
+        yield pd.DataFrame(signed, columns=["row", "n_shingles", "set", "bands"])
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"row": batch["row"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
+        sets = [shingles(text) for text in batch["text"]]
+        yield pd.DataFrame({"row": batch["row"], "n_shingles": [len(s) for s in sets],
+                            "sketch": [odd_sketch(minhash(s, SKETCH_SAMPLES)) for s in sets],
+                            "shingles": [s.view(np.int64) for s in sets]})
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -107,41 +112,45 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "do
     firsts = signed.join(classes.select(F.col("first").alias("row")), "row", "left_semi")
 
     band = firsts.select("row", F.explode("bands").alias("band"))
-    common = band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    shared = saved(band.join(common, "band", "left_semi"), "bands")
-    candidates = saved(shared.select("row").distinct().join(signed.select("row", "n_shingles", "sketch"), "row"), "candidates")
+    common = band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    candidates = saved(band.join(common, "band").groupBy("row")
+                       .agg(F.sum("n").alias("popular"), F.collect_list("band").alias("bands")), "candidates")
+    shared = candidates.select("row", "popular", F.explode("bands").alias("band"))
     # The candidates grow with the corpus, so they are never broadcast, however few a corpus has.
     sets = saved(rows.select("row", "text").join(candidates.select("row").hint("merge"), "row", "left_semi")
-                 .mapInPandas(_sets, "row long, shingles array<long>"), "shingles")
+                 .mapInPandas(_sets, _SETS), "shingles")
+    sketches = sets.select("row", "n_shingles", "sketch")
 
-    # A quarter of the way from what the threshold gives to what unrelated sets give is over four
-    # standard deviations, so that similar pairs stay.
-    most = differing_bits(similarity) + (SKETCH_BITS / 2 - differing_bits(similarity)) / 4
+    # Five standard deviations of the share of equal samples, which are four of the bits, so that similar pairs stay.
+    most = differing_bits(max(0.0, similarity - 5 * (similarity * (1 - similarity) / SKETCH_SAMPLES) ** 0.5))
     bits = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     alike = ((bits <= most) & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * round(similarity * 100))
              & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * round(similarity * 100)))
 
-    # First each set with the most similar of the sets that its bands choose at random.
+    # First each set with the most similar of the sets that its bands choose.
     links, grouped = None, shared.withColumn("component", F.col("row"))
     for turn in range(TURNS):
-        draw = F.struct(F.xxhash64("row", "band", F.lit(turn)), F.col("row").alias("chosen"), F.col("component").alias("its"))
-        choice = grouped.groupBy("band").agg(F.min(draw).alias("draw")).select("band", "draw.chosen", "draw.its")
+        first = F.xxhash64("row", "band") if turn else F.col("popular")
+        draw = F.struct(first.alias("first"), F.col("row").alias("chosen"), F.col("component").alias("its"))
+        choice = grouped.groupBy("band").agg(F.max(draw).alias("draw")).select("band", "draw.chosen", "draw.its")
         near = (grouped.join(choice, "band").where("component <> its").select("row", "chosen").distinct()
-                .join(candidates.alias("x"), "row")
-                .join(candidates.withColumnRenamed("row", "chosen").alias("y"), "chosen")
+                .join(sketches.alias("x"), "row")
+                .join(sketches.withColumnRenamed("row", "chosen").alias("y"), "chosen")
                 .where(alike).groupBy("row").agg(F.min_by("chosen", F.struct(bits, "chosen")).alias("chosen")))
         found = _confirmed(near.select(F.col("row").alias("a"), F.col("chosen").alias("b")), sets, similarity)
         links = saved(found.union(group.select("node", "component")) if links else found, "links")
         group = saved(components(links), "groups")
         grouped = (shared.join(group, F.col("row") == F.col("node"), "left")
-                   .select("row", "band", F.coalesce("component", "row").alias("component")))
+                   .select("row", "popular", "band", F.coalesce("component", "row").alias("component")))
 
-    # Then all pairs of a band that these links don't connect yet.
+    # Then all pairs of a band that these links don't connect yet, each in the least band that it shares.
     open_bands = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("band"))
-    rest = saved(grouped.join(open_bands, "band", "left_semi").join(candidates, "row"), "open-bands")
-    more = (rest.alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & alike)
-            .select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct())
+    rest = saved(grouped.drop("popular").join(open_bands, "band", "left_semi")
+                 .join(candidates.select("row", "bands"), "row").join(sketches, "row"), "open-bands")
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+    more = (rest.alias("x").join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")) & alike & once)
+            .select(F.col("x.row").alias("a"), F.col("y.row").alias("b")))
     links = saved(_confirmed(more, sets, similarity).union(group.select("node", "component")), "links")
     group = components(links)
 
