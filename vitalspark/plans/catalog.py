@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import analytics as an
-from vitalspark.operators import cleaning, daily, lab_analytics as la, labs, loads, quality
+from vitalspark.operators import cleaning, daily, lab_analytics as la, lab_habits, labs, load_checks, loads, quality
 from vitalspark.plans import defaults as d
-from vitalspark.plans import export, history, refresh
+from vitalspark.plans import export, history, inbox as inbox_loads, refresh
 from vitalspark.schemas import (ACTIVITY_TABLE, ACTIVITY_TYPES, BODY_TABLE, BODY_TYPES,
                                 NUTRITION_TABLE, NUTRITION_TYPES)
 from vitalspark.session import run_folder
-from vitalspark.sources import exports, reports, snapshots
+from vitalspark.sources import exports, inbox, reports, snapshots
 from vitalspark.sources.store import write_table
 from vitalspark.tables import Tables
 
@@ -426,8 +426,10 @@ def health_export(spark, tables_dir):
     """Write every subject's CSV download and return its written lines."""
     t = _t(spark, tables_dir)
     daily_rows = _daily(t)
+    people = daily_rows.select("subject_id").union(t.lab_store.select("subject_id"))
     lines = export.health_export_lines(daily_rows, t.lab_store, d.START_DATE, d.END_DATE,
-                                       d.PANELS, subjects=daily_rows.select("subject_id"))
+                                       d.PANELS,
+                                       subjects=people)
     out = export.write_health_export(lines, output_folder(spark, tables_dir, "health_export"),
                                      d.START_DATE, d.END_DATE)
     return spark.read.text(out)
@@ -446,3 +448,40 @@ def lab_result_history(spark, tables_dir):
 def daily_completeness(spark, tables_dir):
     t = _t(spark, tables_dir)
     return quality.daily_completeness(t.nutrition_store, t.activity_store, t.body_store)
+
+
+# ---- newly dropped files and what loads leave out ------------------------------
+
+def export_file_listing(spark, tables_dir):
+    return inbox.list_raw_files(_t(spark, tables_dir).raw_files)
+
+
+def skipped_loads(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return load_checks.skipped_loads(t.export_files, t.meal_log, t.workout_log, t.scale_readings)
+
+
+def lab_conflicts(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return load_checks.lab_conflicts(labs.parse_lab_reports(t.report_pages), t.lab_store)
+
+
+def lab_habit_correlation(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return lab_habits.lab_habit_correlation(t.lab_store, _daily(t))
+
+
+def lab_report_log(spark, tables_dir):
+    """Results per raw report file; fails without any report or any result."""
+    return inbox_loads.lab_report_log(_t(spark, tables_dir).raw_files,
+                                      output_folder(spark, tables_dir, "lab_report_log"))
+
+
+def load_export_folder(spark, tables_dir):
+    """Load the inbox's CSV files into new daily tables and return the joined days."""
+    t = _t(spark, tables_dir)
+    days = inbox_loads.load_export_folder(t.raw_files, t.nutrition_store, t.activity_store, t.body_store, d.LOAD_TS,
+                                          output_folder(spark, tables_dir, "export_folder"))
+    return days.select("subject_id", "date", "calories_intake", "protein", "fat", "carbs", "fiber", "iron", "meal_count",
+                       "calories_burned", "distance", "steps", "activity_count", "weight_lb", "bmi", "body_fat_pct",
+                       "bmr_kcal", "net_calories")

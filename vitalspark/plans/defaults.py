@@ -1,13 +1,12 @@
 """Default parameters of the named queries.
 
-Date-range queries default to the whole span the stored tables cover, like
-the dashboard's custom range before a user narrows it; the preset period is
+Date-range queries default to all dates, so that new rows never fall outside; the preset period is
 the dashboard's first choice, the last 7 days.  Loads stamp rows with a fixed
 ``LOAD_TS`` so a rerun produces the identical table.
 """
 
-START_DATE = "2025-01-01"
-END_DATE = "2026-02-28"
+START_DATE = "0001-01-01"
+END_DATE = "9999-12-31"
 PRESET = 7
 LOAD_TS = "2026-03-01 00:00:00"
 PANELS: tuple[str, ...] = ()
