@@ -122,7 +122,8 @@ def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
     ``order='time'`` compares times of day; ``order='text'`` compares the raw
     text, as older tooling did.  Ties go to the greater weight, then body fat,
     then BMI (NULL lowest), then the remaining measures, so the pick is total.
-    A grouped ``max_by`` keeps this a partial-aggregated pass with no sort.
+    A grouped ``max_by`` aggregates partially before the shuffle; as its state is a
+    struct, Spark sorts the rows of each task by key first.
     """
     ts = parse_export_time(F.col("time_of_measurement"))
     rows = readings.withColumn("ts", ts)
