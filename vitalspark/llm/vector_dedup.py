@@ -114,17 +114,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = 12, see
              .mapInPandas(_window_links(cosine), "a long, b long"))
     group = saved(components(links), "groups")
 
-    sizes = group.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Sizes and least ids are written first: Spark can split a large group only where two plain shuffles meet.
+    sizes = saved(group.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
     member = (usable.join(group, F.col("row") == F.col("node")).join(sizes, "component")
               .withColumn("block", F.abs(F.xxhash64("row") % F.col("blocks")).cast("int")))
     paired = (member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "row", "block", "unit"))
-    counts = (paired.groupBy("component", "low", "high").applyInPandas(_count_links(cosine), "row long, links long")
+    # Dealt by all three keys, or the blocks of a group would stay in the one task that its join put them in.
+    counts = (paired.repartition("component", "low", "high").groupBy("component", "low", "high")
+              .applyInPandas(_count_links(cosine), "row long, links long")
               .groupBy("row").agg(F.sum("links").alias("n_links")))
 
     placed = saved(rows.select("row", "id").join(group, F.col("row") == F.col("node"), "left").join(counts, "row", "left")
                    .select("id", F.coalesce("component", "row").alias("group"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")), "placed")
-    least = placed.groupBy("group").agg(F.min("id").alias("component_id"))
+    least = saved(placed.groupBy("group").agg(F.min("id").alias("component_id")), "least")
     return (placed.join(least, "group")
             .select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
