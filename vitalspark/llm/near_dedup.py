@@ -159,7 +159,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "do
     placed = saved(signed.select("row", "n_shingles", "set").join(group_of_set, "set", "left")
                    .select("row", "n_shingles", F.coalesce("group", "row").alias("group"))
                    .join(rows.select("row", "id"), "row"), "placed")
-    chosen = placed.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    # Written first: Spark can split a large group only where two plain shuffles meet.
+    chosen = saved(placed.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")), "chosen")
     judged = placed.join(chosen, "group").select(
         F.col("row").alias("_row"), "n_shingles", F.col("first.id").alias("component_id"),
         F.col("id").eqNullSafe(F.col("first.id")).alias("kept"), (F.col("row") == F.col("first.row")).alias("chosen"))
