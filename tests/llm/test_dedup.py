@@ -98,7 +98,14 @@ def test_repeated_lines_keep_the_earliest(spark):
             (3, f"{line.replace('fox', 'cat')}\nshort line", "r", "k"), (4, line.replace("quick brown", "slow red"), "r", "k"),
             (5, None, None, None), (6, "", None, None), (7, f"{line} again", None, None)]
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert found == {1: rows[1][1], 2: "short line", 3: "short line", 4: rows[3][1], 5: None, 6: "", 7: ""}
+    assert found == {1: rows[1][1], 2: "short line", 3: "", 4: rows[3][1], 5: None, 6: "", 7: ""}
+
+
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "Amen.\n\nall is well here", None, None), (2, "amen.\n\nall is  well here\nall was well here", None, None),
+            (3, "}\n \n}", None, None), (4, "all is well", None, None)]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\nall was well here", 2), 3: ("}\n ", 1), 4: ("all is well", 0)}
 
 
 @pytest.mark.parametrize("odd", [None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8])

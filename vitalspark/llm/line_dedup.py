@@ -1,6 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, up to one edited word.
 
-Two lines are one edit apart when inserting, deleting or replacing one word makes them equal.
+Equal lines are found by a hash of their words, however short they are.  An edited word says
+little about short lines, so only lines of enough words are also compared up to one edit.  Two lines are one edit apart when inserting, deleting or replacing one word makes them equal.
 Then they are equal after leaving out at most one word each, so every line emits the hashes of
 all its variants with one word left out, and of itself, and equal variants are joined.  Lines
 that are one edit apart also share their first or last words; only lines that share such an
@@ -58,44 +59,42 @@ def ends(hashes: np.ndarray) -> list[int]:
     return mix(np.array(found, np.uint64)).view(np.int64).tolist()
 
 
-def _long_lines(text: str | None, least: int, wanted: set[int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
-    """Word hashes of the lines, or those ``wanted``, that have enough words."""
+def _hashed_lines(text: str | None, wanted: set[int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Word hashes of the lines, or those ``wanted``, that have words."""
     for number, line in enumerate(text.split("\n") if text else ()):
         found = words(line) if wanted is None or number in wanted else ()
-        if len(found) >= least:
+        if found:
             yield number, word_hashes(found)
 
 
 def _scan_lines(least: int):
-    """Every line of enough words, with the hash of its words and of its ends."""
+    """Every line that has words, with their hash; those of enough words also have the hashes of their ends."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(id_, print_, number, xxhash.xxh3_128_hexdigest(h.tobytes()), ends(h))
+            found = [(id_, print_, number, xxhash.xxh3_128_hexdigest(h.tobytes()), ends(h) if len(h) >= least else [])
                      for id_, print_, text in zip(batch["id"], batch["print"], batch["text"])
-                     for number, h in _long_lines(text, least)]
+                     for number, h in _hashed_lines(text)]
             yield pd.DataFrame(found, columns=["id", "print", "line", "whole", "ends"])
     return run
 
 
-def _emit_variants(least: int):
+def _emit_variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The variants of the lines listed in ``lines``.
 
     ``gap`` is the place of the word left out, -1 for the line itself, which also has its text.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for id_, print_, text, lines in zip(batch["id"], batch["print"], batch["text"], batch["lines"]):
-                wanted, all_lines = set(lines), text.split("\n")
-                found += [(id_, print_, number, all_lines[number], variants(h).view(np.int64))
-                          for number, h in _long_lines(text, least, wanted)]
-            for at in range(0, len(found), LINES_AT_ONCE):
-                id_, print_, number, said, keys = zip(*found[at:at + LINES_AT_ONCE])
-                count = np.array([len(k) for k in keys])
-                place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                table = pd.DataFrame({"id": id_, "print": print_, "line": number, "said": said}).loc[np.repeat(np.arange(len(count)), count)]
-                yield table.assign(said=table["said"].where(place == 0, None), variant=np.concatenate(keys), gap=place - 1)
-    return run
+    for batch in batches:
+        found = []
+        for id_, print_, text, lines in zip(batch["id"], batch["print"], batch["text"], batch["lines"]):
+            wanted, all_lines = set(lines), text.split("\n")
+            found += [(id_, print_, number, all_lines[number], variants(h).view(np.int64))
+                      for number, h in _hashed_lines(text, wanted)]
+        for at in range(0, len(found), LINES_AT_ONCE):
+            id_, print_, number, said, keys = zip(*found[at:at + LINES_AT_ONCE])
+            count = np.array([len(k) for k in keys])
+            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            table = pd.DataFrame({"id": id_, "print": print_, "line": number, "said": said}).loc[np.repeat(np.arange(len(count)), count)]
+            yield table.assign(said=table["said"].where(place == 0, None), variant=np.concatenate(keys), gap=place - 1)
 
 
 def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
@@ -120,7 +119,7 @@ def _repeats(docs: DataFrame, least: int) -> DataFrame:
     wanted = (end.join(shared, "end", "left_semi").groupBy(F.struct("id", "print").alias("doc"))
               .agg(F.collect_set("line").alias("lines")))
     edited = saved(docs.withColumn("doc", F.struct("id", "print")).join(wanted, "doc").drop("doc")
-                   .mapInPandas(_emit_variants(least), f"id {id_type}, print long, line int, variant long, gap int, said string"), "variants")
+                   .mapInPandas(_emit_variants, f"id {id_type}, print long, line int, variant long, gap int, said string"), "variants")
 
     # Lines that lack the same word in the same place are one edit apart, and so is a line from
     # every line that becomes equal to it by leaving out a word.
@@ -153,8 +152,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     """Keep of all lines that are equal or one word edit apart only the earliest.
 
     Earlier means a smaller id, then a smaller line number; missing ids come first.  A line goes
-    if any earlier line is that close.  Lines of fewer than ``min_words`` words always stay, and
-    upper case of A-Z and the width of white space don't count.  Returns all rows and columns with
+    if any earlier line is that close.  Lines of fewer than ``min_words`` words go only if they
+    are equal to an earlier one, and lines without words always stay.  Upper case of A-Z and the
+    width of white space don't count.  Returns all rows and columns with
     the shortened text and ``lines_removed``.  Missing texts stay missing; a text may become empty.
     Rows repeated with id and text are one document, and all keep the same lines.
     """
