@@ -28,10 +28,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove repeated lines; a document goes if that leaves it no line of its own."""
+    """Remove repeated lines; a document goes if that leaves it no line with words."""
     left = line_dedup.remove_repeated_lines(docs)
-    own_line = F.exists(F.split("text", "\n"), lambda line: mixing.word_count(line) >= line_dedup.MIN_WORDS)
-    return (left.where((F.col("lines_removed") == 0) | own_line)
+    return (left.where((F.col("lines_removed") == 0) | (mixing.word_count("text") > 0))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
 
