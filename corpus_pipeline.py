@@ -18,12 +18,16 @@ from vitalspark.llm.scratch import saved
 
 # Cosine with every language below which a text resembles none; random letters reach about 0.1.
 LEAST_RESEMBLANCE = 0.15
+# Different three-letter sequences from which on the cosine tells: clean text then reaches over 0.2,
+# while a few words, or the same ones over and over, can be as low as random letters.
+TELLING_SEQUENCES = 60
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found; texts without letters or like no language go."""
+    """Set ``lang`` to the language found; texts without letters go, and those long enough to tell that are like no language."""
     found = language.identify(docs, language.learn(docs))
-    return (found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= LEAST_RESEMBLANCE))
+    fits = (F.col("lang_score") >= LEAST_RESEMBLANCE) | (F.col("lang_sequences") < TELLING_SEQUENCES)
+    return (found.where((F.col("lang_pred") != language.UNKNOWN) & fits)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import random
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -14,3 +16,14 @@ def test_short_lines_of_its_own_keep_a_document(spark):
     texts = [f"{notice}\nred moon", f"{notice}\nblue sea\nold oak", f"{notice}\n\nred moon", "", "!"]
     found = corpus_pipeline.remove_repeated_lines(spark, made_up(spark, texts), "").collect()
     assert {r.doc_id: (r.text, r.n_chars) for r in found} == {0: (texts[0], len(texts[0])), 1: ("blue sea\nold oak", 16), 3: ("", 0), 4: ("!", 1)}
+
+
+def test_short_clean_texts_have_a_language(spark):
+    rng = random.Random(5)
+    common = "the and of to is that with was for it house water green morning people under little".split()
+    clean = [" ".join(rng.choices(common, k=60)) for _ in range(40)]
+    short = ["Why?", "Yummy!", "Okay, Joyce.", "Bye bye! " * 30]
+    junk = " ".join("".join(rng.choices("bcdfgjkpqvxz", k=7)) for _ in range(40))  # made-up corrupted text
+    docs = made_up(spark, clean + short + [junk, "12 !", ""])
+    found = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert {r.doc_id for r in found} == set(range(44)) and {r.lang for r in found} == {"xx"}

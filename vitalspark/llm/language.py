@@ -116,15 +116,16 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> di
 
 
 def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (cosine, 0 to 1) to every row; whole texts are read.
+    """Add ``lang_pred``, ``lang_score`` (cosine, 0 to 1) and ``lang_sequences`` to every row; whole texts are read.
 
-    A missing text or one without a letter gets ``und`` and 0, as does every text when no
+    ``lang_sequences`` counts the different three-letter sequences that the score rests on.
+    A missing text or one without a letter gets ``und``, 0 and 0, as does every text when no
     language was learnt.  Columns of these names are replaced.
     """
     names = sorted(profiles)
     table = np.array([profiles[n] for n in names]).reshape(len(names), DIMENSIONS)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, sequences int")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vectors = SequenceVectors()
         for texts in batches:
@@ -132,14 +133,15 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "
             for text in texts:
                 found = sequences(text) if names else None
                 if not found:
-                    judged.append((UNKNOWN, 0.0))
+                    judged.append((UNKNOWN, 0.0, 0))
                     continue
                 total = _total(vectors, *found)
                 cosines = table @ total / max(np.linalg.norm(total), 1e-12)
                 best = int(cosines.argmax())
-                judged.append((names[best], float(min(1, max(0, cosines[best])))))
-            yield pd.DataFrame(judged, columns=["lang", "score"])
+                judged.append((names[best], float(min(1, max(0, cosines[best]))), len(found[0])))
+            yield pd.DataFrame(judged, columns=["lang", "score", "sequences"])
 
-    own = docs.drop("lang_pred", "lang_score")
+    own = docs.drop("lang_pred", "lang_score", "lang_sequences")
     return (own.withColumn("_judged", judge(text_col))
-            .select(*own.columns, F.col("_judged.lang").alias("lang_pred"), F.col("_judged.score").alias("lang_score")))
+            .select(*own.columns, F.col("_judged.lang").alias("lang_pred"), F.col("_judged.score").alias("lang_score"),
+                    F.col("_judged.sequences").alias("lang_sequences")))
