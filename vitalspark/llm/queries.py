@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm import (bpe, exact_dedup, language, line_dedup, mixing, near_dedup, secret_scan,
                             sharding, toxicity, vector_dedup)
+from vitalspark.llm.repeated_passages import remove_repeated_passages
 from vitalspark.llm.scratch import scratch_path
 
 EXACT_DUPLICATES_SQL = pathlib.Path(__file__).with_name("exact_dedup.sql").read_text()
@@ -104,3 +105,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(known["text"].tolist(), known["toxic"].to_numpy(), known["weight"].to_numpy())
     return (toxicity.score(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("toxic").alias("predicted")))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that stand elsewhere too."""
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return (remove_repeated_passages(read(spark, tables_dir, "documents"))
+            .select("doc_id", length.alias("n_bytes"), (length - F.length("kept")).alias("n_removed"),
+                    F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
