@@ -95,7 +95,8 @@ def _bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if found := sequences(text):
                 total = _total(vectors, *found)
                 totals[lang] = totals.get(lang, 0) + total / np.linalg.norm(total)
-    yield pd.DataFrame({"lang": list(totals), "total": list(totals.values())})
+    if totals:  # A partition may have no text with a language.
+        yield pd.DataFrame({"lang": list(totals), "total": list(totals.values())})
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
@@ -142,6 +143,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "
             yield pd.DataFrame(judged, columns=["lang", "score", "sequences"])
 
     own = docs.drop("lang_pred", "lang_score", "lang_sequences")
-    return (own.withColumn("_judged", judge(text_col))
+    # Said to be nondeterministic, a text is judged once, even if a filter on the result follows.
+    return (own.withColumn("_judged", judge.asNondeterministic()(text_col))
             .select(*own.columns, F.col("_judged.lang").alias("lang_pred"), F.col("_judged.score").alias("lang_score"),
                     F.col("_judged.sequences").alias("lang_sequences")))
