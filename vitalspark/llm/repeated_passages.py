@@ -137,7 +137,7 @@ def _cut(passage: int):
     @F.pandas_udf("repeats array<struct<start: long, end: long>>, kept binary")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for bodies, found in batches:
-            rows = []
+            rows, size = [], 0
             for body, stretches in zip(bodies, found):
                 repeats = []
                 for first, last in sorted((s["first"], s["last"]) for s in stretches) if stretches is not None else ():
@@ -147,8 +147,12 @@ def _cut(passage: int):
                         repeats.append({"start": first, "end": last + passage})
                 edges = [0, *(edge for r in repeats for edge in (r["start"], r["end"])), len(body)]
                 rows.append((repeats, b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+                size += len(body)
+                if size >= _AT_ONCE:
+                    yield pd.DataFrame(rows, columns=["repeats", "kept"])
+                    rows, size = [], 0
             yield pd.DataFrame(rows, columns=["repeats", "kept"])
-    return cut
+    return cut.asNondeterministic()  # So that a filter on the result doesn't cut the text a second time.
 
 
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, text_col: str = "text") -> DataFrame:
