@@ -1,7 +1,11 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,3 +31,27 @@ def test_short_clean_texts_have_a_language(spark):
     docs = made_up(spark, clean + short + [junk, "12 !", ""])
     found = corpus_pipeline.identify_languages(spark, docs, "").collect()
     assert {r.doc_id for r in found} == set(range(44)) and {r.lang for r in found} == {"xx"}
+
+
+def test_documents_without_languages_stay(spark):
+    docs = made_up(spark, ["one two three", "vier fünf", ""]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_languages(spark, docs, "").count() == 3
+
+
+def test_partitions_without_documents(spark):
+    docs = made_up(spark, ["one two three", "four five six"]).coalesce(1)
+    few = docs.union(docs.where("doc_id < 0").repartition(4))
+    assert {r.lang for r in corpus_pipeline.identify_languages(spark, few, "").collect()} == {"xx"}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary")
+@pytest.mark.parametrize("rows", [0, 60])
+def test_all_stages(spark, tmp_path, rows):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    texts = [" ".join(word() for _ in range(40)) for _ in range(rows)]
+    texts += [f"{t} more" for t in texts[:10]]  # near copies
+    made_up(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == set(range(rows))
+    assert all(r.decoded == texts[r.doc_id] for r in found)

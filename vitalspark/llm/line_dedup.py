@@ -11,6 +11,7 @@ end with another line emit variants, which spares the rest of the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.llm.batches import parts
 from vitalspark.llm.scratch import saved
 from vitalspark.llm.words import mix, word_hashes, words
 
@@ -70,7 +72,7 @@ def _hashed_lines(text: str | None, wanted: set[int] | None = None) -> Iterator[
 def _scan_lines(least: int):
     """Every line that has words, with their hash; those of enough words also have the hashes of their ends."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             found = [(id_, print_, number, xxhash.xxh3_128_hexdigest(h.tobytes()), ends(h) if len(h) >= least else [])
                      for id_, print_, text in zip(batch["id"], batch["print"], batch["text"])
                      for number, h in _hashed_lines(text)]
@@ -83,7 +85,7 @@ def _emit_variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     ``gap`` is the place of the word left out, -1 for the line itself, which also has its text.
     """
-    for batch in batches:
+    for batch in chain.from_iterable(map(parts, batches)):
         found = []
         for id_, print_, text, lines in zip(batch["id"], batch["print"], batch["text"], batch["lines"]):
             wanted, all_lines = set(lines), text.split("\n")

@@ -15,6 +15,7 @@ links connect by then are not compared again.  A group of n near copies so costs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.llm.batches import parts
 from vitalspark.llm.components import components
 from vitalspark.llm.scratch import saved
 from vitalspark.llm.words import mix, shingles
@@ -62,7 +64,7 @@ def differing_bits(similarity: float) -> float:
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(parts, batches)):
         signed = []
         for row, text in zip(batch["row"], batch["text"]):
             found = shingles(text)
@@ -76,7 +78,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(parts, batches)):
         sets = [shingles(text) for text in batch["text"]]
         yield pd.DataFrame({"row": batch["row"], "n_shingles": [len(s) for s in sets],
                             "sketch": [odd_sketch(minhash(s, SKETCH_SAMPLES)) for s in sets],
