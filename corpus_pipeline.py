@@ -23,10 +23,17 @@ LEAST_RESEMBLANCE = 0.15
 TELLING_SEQUENCES = 60
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found; texts without letters go, and those long enough to tell that are like no language."""
-    found = language.identify(docs, language.learn(docs))
-    fits = (F.col("lang_score") >= LEAST_RESEMBLANCE) | (F.col("lang_sequences") < TELLING_SEQUENCES)
+def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, least_resemblance: float = LEAST_RESEMBLANCE,
+                       telling_sequences: int = TELLING_SEQUENCES) -> DataFrame:
+    """Set ``lang`` to the language found; texts without letters go, and those long enough to tell that are like no language.
+
+    Documents none of which has a language teach none, so all of them stay as they are.
+    """
+    profiles = language.learn(docs)
+    if not profiles:
+        return docs
+    found = language.identify(docs, profiles)
+    fits = (F.col("lang_score") >= least_resemblance) | (F.col("lang_sequences") < telling_sequences)
     return (found.where((F.col("lang_pred") != language.UNKNOWN) & fits)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
@@ -50,7 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, with the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary).drop("text")
+    # Written in between, so that a task needs one Python process with a vocabulary at a time, not two.
+    encoded = saved(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text"), "encoded")
+    return bpe.decode(encoded, vocabulary)
 
 
 STAGES = [
