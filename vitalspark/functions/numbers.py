@@ -28,8 +28,8 @@ def nan_to_null(col: Column) -> Column:
 
 
 def round_to_int(col: Column) -> Column:
-    """Round half away from zero and make an int (a plain cast would truncate)."""
-    return F.round(col, 0).cast("int")
+    """Round half away from zero and make an int (a plain cast would truncate); NULL if it doesn't fit."""
+    return F.round(col, 0).try_cast("int")
 
 
 def exact(col: Column) -> Column:

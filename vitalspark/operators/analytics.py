@@ -266,13 +266,14 @@ def average_row(daily: DataFrame, subjects: DataFrame | None = None,
     """
     rows = with_fat_mass(daily)
     numeric = [c for c in rows.columns if c not in (*keys, "date")]
-    days = rows.select(*keys, F.date_format("date", "yyyy-MM-dd").alias("day"),
-                       *(F.col(c).cast("double").alias(c) for c in numeric))
-    means = rows.groupBy(*keys).agg(*(F.avg(c).cast("double").alias(c) for c in numeric))
     if subjects is not None:
-        means = subjects.select(*keys).distinct().join(means, list(keys), "left")
-    means = means.select(*keys, F.lit("AVERAGE").alias("day"), *numeric)
-    return days.unionByName(means)
+        rows = rows.unionByName(subjects.select(*keys), allowMissingColumns=True)
+    # One pass for both: a day is a group of one row, whose mean is its value.
+    by = [F.col(k) for k in keys]
+    grouped = (rows.groupingSets([[*by, F.col("date")], by], *by, F.col("date"))
+               .agg(*(F.avg(F.col(c).cast("double")).alias(c) for c in numeric), F.grouping("date").alias("_mean")))
+    day = F.when(F.col("_mean") == 1, "AVERAGE").otherwise(F.date_format("date", "yyyy-MM-dd"))
+    return grouped.select(*keys, day.alias("day"), *numeric).where("day IS NOT NULL")
 
 
 def period_dashboard(daily: DataFrame, labs: DataFrame, preset,

@@ -130,7 +130,7 @@ def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
     rows = rows if keep_bad else rows.where(F.col("ts").isNotNull())
     rows = rows.select(*keys, F.to_date("ts").alias("date"), "ts", "time_of_measurement",
                        *(nan_to_null(F.col(c)).alias(c) for c in BODY_DOUBLES),
-                       *(F.col(c).cast("int").alias(c) for c in BODY_INTS))
+                       *(round_to_int(F.col(c)).alias(c) for c in BODY_INTS))
     first = ["ts" if order == "time" else "time_of_measurement",
              "weight_lb", "body_fat_pct", "bmi"]
     rest = [c for c in (*BODY_DOUBLES, *BODY_INTS) if c not in first]

@@ -63,6 +63,36 @@ def upsert(store: DataFrame, batch: DataFrame, keys=("subject_id", "date")) -> D
     return kept.unionByName(batch.select(*store.columns))
 
 
+def month_of(date: str = "date") -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+def _in_months(table: DataFrame, months: list[str], date: str) -> Column:
+    """Whether a row is of these months; decided by folder where the table lies in months."""
+    return (F.col("month") if "month" in table.columns else month_of(date)).isin(months)
+
+
+def _months(batch: DataFrame, date: str) -> list[str]:
+    """The months of a batch: as many as the calendar has between its dates, however many rows."""
+    return [r[0] for r in batch.select(month_of(date)).where(F.col(date).isNotNull()).distinct().collect()]
+
+
+def changed_months(store: DataFrame, batch: DataFrame, keys=("subject_id", "date"), date: str = "date") -> DataFrame:
+    """The stored months that a batch touches, with the batch merged in and their ``month``.
+
+    Only these months are read.  ``with_changes`` puts them in place of the stored ones.
+    """
+    touched = store.where(_in_months(store, _months(batch, date), date)).drop("month")
+    return upsert(touched, batch, keys).withColumn("month", month_of(date))
+
+
+def with_changes(store: DataFrame, changed: DataFrame, date: str = "date") -> DataFrame:
+    """The merged table: changed months from ``changed``, all others from where the store lies."""
+    months = [r[0] for r in changed.select("month").distinct().collect()]
+    kept = store.where(~_in_months(store, months, date)).drop("month")
+    return kept.unionByName(changed.select(*kept.columns))
+
+
 def upsert_counts(store: DataFrame, batch: DataFrame, table_name: str,
                   keys=("subject_id", "date"), subject=("subject_id",)) -> DataFrame:
     """Per subject: batch keys new to the store and keys already stored.
@@ -133,34 +163,40 @@ def parsed_to_stored(parsed: DataFrame, load_ts, lab_name: str = DEFAULT_LAB_NAM
                    keep=("file", "page_no", "line_no"))
 
 
-def insert_new_labs(store: DataFrame, batch: DataFrame, keys=LAB_KEY,
-                    order=("file", "page_no", "line_no")) -> tuple[DataFrame, DataFrame]:
-    """Insert-only lab load: stored rows always win, then the batch's first row.
+def new_labs(store: DataFrame, batch: DataFrame, keys=LAB_KEY,
+             order=("file", "page_no", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """The results of a batch that an insert-only load adds: (new rows with their ``month``, counts).
 
-    ``batch`` is in stored layout plus the ``order`` columns that say which
-    row of a key came first.  Rows breaking a constraint are set aside first,
-    so a later valid row of the same key still loads.  Returns the merged
-    table and per-subject counts (inserted, skipped as duplicates, rejected).
+    Stored rows always win, then the batch's first row.  ``batch`` is in stored layout plus
+    the ``order`` columns that say which row of a key came first; it is read more than once,
+    so write it first if it is costly.  Rows breaking a constraint are set aside first, so a
+    later valid row of the same key still loads.  Of the store only the key columns of the
+    batch's months are read.  Counts per subject: inserted, skipped as duplicates, rejected.
 
     The first row per key is a grouped ``min_by``, which aggregates partially
     before the shuffle, so a key repeated many times costs one row per task.
     """
     accepted, rejected = split_constraints(batch)
-    stored_cols = list(store.columns)
+    stored_cols = [c for c in store.columns if c not in ("month", "load")]
     first = (accepted.groupBy(*keys)
              .agg(F.min_by(F.struct(*[c for c in stored_cols if c not in keys]),
                            F.struct(*order)).alias("r"), F.count(F.lit(1)).alias("_copies"))
              .select(*keys, "r.*", "_copies"))
-    stored_keys = store.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    marked = first.join(stored_keys, list(keys), "left")
-    new_rows = marked.where(F.col("_stored").isNull()).select(*stored_cols)
-    merged = store.unionByName(new_rows)
+    looked_up = store.where(_in_months(store, _months(batch, "test_date"), "test_date"))
+    marked = first.join(looked_up.select(*keys).distinct().withColumn("_stored", F.lit(True)), list(keys), "left")
+    new = F.col("_stored").isNull()
     counts = (marked.groupBy("subject_id")
-              .agg(F.count_if(F.col("_stored").isNull()).alias("inserted"),
-                   (F.sum("_copies") - F.count_if(F.col("_stored").isNull())).alias("skipped"))
+              .agg(F.count_if(new).alias("inserted"), (F.sum("_copies") - F.count_if(new)).alias("skipped"))
               .join(rejected.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rejected")),
                     "subject_id", "full")
               .select("subject_id", F.coalesce("inserted", F.lit(0)).alias("inserted"),
                       F.coalesce("skipped", F.lit(0)).alias("skipped"),
                       F.coalesce("rejected", F.lit(0)).alias("rejected")))
-    return merged, counts
+    return marked.where(new).select(*stored_cols).withColumn("month", month_of("test_date")), counts
+
+
+def insert_new_labs(store: DataFrame, batch: DataFrame, keys=LAB_KEY,
+                    order=("file", "page_no", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """The stored results with the batch's new ones (see ``new_labs``), and the counts."""
+    new, counts = new_labs(store, batch, keys, order)
+    return store.unionByName(new.select(*store.columns)), counts

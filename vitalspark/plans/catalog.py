@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from vitalspark.operators import analytics as an
 from vitalspark.operators import cleaning, daily, lab_analytics as la, lab_habits, labs, load_checks, loads, quality
 from vitalspark.plans import defaults as d
-from vitalspark.plans import export, history, inbox as inbox_loads, refresh
+from vitalspark.plans import export, history, inbox as inbox_loads, refresh, refresh_run
 from vitalspark.schemas import (ACTIVITY_TABLE, ACTIVITY_TYPES, BODY_TABLE, BODY_TYPES,
                                 NUTRITION_TABLE, NUTRITION_TYPES)
 from vitalspark.session import run_folder
 from vitalspark.sources import exports, inbox, reports, snapshots
-from vitalspark.sources.store import write_table
+from vitalspark.sources.store import write_months, write_table
 from vitalspark.tables import Tables
 
 
@@ -141,8 +141,11 @@ def evolve_nutrition_schema(spark, tables_dir):
 
 
 def _upsert(spark, tables_dir, name, store, batch, types):
-    merged = loads.upsert(loads.conform(store, types), batch)
-    return write_table(merged, output_folder(spark, tables_dir, name), ("subject_id", "date"))
+    """The merged table: the months that the batch touches are written, the others stay where they lie."""
+    folder = output_folder(spark, tables_dir, name)
+    store, batch = loads.conform(store, types), write_table(batch, folder + "_batch", ("subject_id", "date"))
+    changed = write_months(loads.changed_months(store, batch), folder, ("subject_id", "date"))
+    return loads.with_changes(store, changed)
 
 
 def _stamp():
@@ -189,9 +192,8 @@ def normalize_lab_results(spark, tables_dir):
 
 def insert_new_labs(spark, tables_dir):
     t = _t(spark, tables_dir)
-    batch = loads.parsed_to_stored(labs.parse_lab_reports(t.report_pages), d.LOAD_TS)
-    merged, _ = loads.insert_new_labs(t.lab_store, batch)
-    return merged
+    return refresh.refresh_labs(t.report_pages, t.lab_store, d.LOAD_TS,
+                                output_folder(spark, tables_dir, "insert_new_labs")).table
 
 
 def refresh_nutrition(spark, tables_dir):
@@ -214,13 +216,30 @@ def refresh_body(spark, tables_dir):
 
 def refresh_labs(spark, tables_dir):
     t = _t(spark, tables_dir)
-    return refresh.refresh_labs(t.report_pages, t.lab_store, d.LOAD_TS,
-                                output_folder(spark, tables_dir, "lab_results")).report
+    report = refresh.refresh_labs(t.report_pages, t.lab_store, d.LOAD_TS,
+                                  output_folder(spark, tables_dir, "lab_results")).report
+    refresh.require_results(report)
+    return report
+
+
+def _refresh(spark, tables_dir, run_id):
+    """A new run, or with the ``run_id`` of an earlier one its continuation, also from another session."""
+    return refresh_run.run_refresh(_t(spark, tables_dir), d.LOAD_TS, run_folder(spark, "vitalspark", "refresh-runs"),
+                                   run_id or uuid.uuid4().hex)
+
+
+def refresh_tables(spark, tables_dir, run_id=None):
+    """Run the four loads and show what each did beside what its table now holds."""
+    return refresh_run.refresh_summary(_refresh(spark, tables_dir, run_id))
+
+
+def refresh_log(spark, tables_dir, run_id=None):
+    """Run the four loads and say per subject and source what was loaded, or why nothing was."""
+    return _refresh(spark, tables_dir, run_id).log
 
 
-def refresh_tables(spark, tables_dir):
-    return refresh.refresh_tables(_t(spark, tables_dir), d.LOAD_TS,
-                                  output_folder(spark, tables_dir, "refresh_tables"))
+def refresh_preview(spark, tables_dir):
+    return refresh_run.refresh_preview(_t(spark, tables_dir))
 
 
 # ---- lab parsing --------------------------------------------------------------
@@ -425,13 +444,13 @@ def stage_snapshot(spark, tables_dir):
 def health_export(spark, tables_dir):
     """Write every subject's CSV download and return its written lines."""
     t = _t(spark, tables_dir)
-    daily_rows = _daily(t)
+    folder = output_folder(spark, tables_dir, "health_export")
+    daily_rows = write_table(_daily(t), folder + "_daily", ("subject_id", "date"))
     people = daily_rows.select("subject_id").union(t.lab_store.select("subject_id"))
     lines = export.health_export_lines(daily_rows, t.lab_store, d.START_DATE, d.END_DATE,
                                        d.PANELS,
                                        subjects=people)
-    out = export.write_health_export(lines, output_folder(spark, tables_dir, "health_export"),
-                                     d.START_DATE, d.END_DATE)
+    out = export.write_health_export(lines, folder, d.START_DATE, d.END_DATE)
     return spark.read.text(out)
 
 

@@ -43,7 +43,7 @@ def health_export_lines(daily: DataFrame, labs: DataFrame, start_date, end_date,
         return F.struct(F.lit(section).alias("section"), F.lit(key).alias("sort_key"),
                         F.lit(line).alias("line"))
     fixed = people.select("subject_id", F.explode(F.array(
-        part(0, "", _header(cols)), part(3, "1", ""), part(3, "2", ""),
+        part(0, "", _header(["date", *cols[1:]])), part(3, "1", ""), part(3, "2", ""),
         part(4, "", "LAB_RESULTS"))).alias("s")).select("subject_id", "s.*")
     lab_rows = lab_panel_filter(labs, start_date, end_date, panels)
     lab_lines = lab_rows.select("subject_id", F.lit(6).alias("section"),

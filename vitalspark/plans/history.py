@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators.daily import nutrition_daily_of
-from vitalspark.schemas import NUTRIENTS
+from vitalspark.schemas import NUTRIENTS, NUTRITION_TYPES
 from vitalspark.sources.exports import csv_candidates, header_ok
 from vitalspark.sources.store import committed, read_if_written, write_table
 
@@ -83,7 +83,8 @@ def rebuild_nutrition_history(spark: SparkSession, export_files: DataFrame, meal
             .select(*HISTORY_COLUMNS, "mtime")
         write_table(delta, delta_path, (*keys, "date"))
     if not months:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in HISTORY_COLUMNS))
+        types = NUTRITION_TYPES | {"source_file": "string"}
+        return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in HISTORY_COLUMNS))
     deltas = spark.read.option("basePath", os.path.join(folder, "deltas")).parquet(
         *(os.path.join(folder, "deltas", f"month={m}") for m in months))
     value_cols = [c for c in HISTORY_COLUMNS if c not in (*keys, "date")]

@@ -2,32 +2,37 @@
 
 Each load picks every subject's newest CSV of its source, skips subjects
 whose header lacks required columns, turns the file's rows into a daily
-batch, merges the batch into the stored table by (subject_id, date) and
-writes the merged table to a new folder.  Each returns a per-subject report
+batch and merges the batch into the stored table by (subject_id, date).  Only
+the months that the batch touches are written, to a new folder; the merged
+table reads all others from where they lie.  Each returns a per-subject report
 of inserted and updated days and unparsable dates.
 """
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.operators import daily, labs, loads, quality
+from vitalspark.operators import daily, labs, loads
 from vitalspark.schemas import (ACTIVITY_TABLE, ACTIVITY_TYPES, BODY_TABLE, BODY_TYPES,
-                                LAB_TABLE, NUTRITION_TABLE, NUTRITION_TYPES)
+                                NUTRITION_TABLE, NUTRITION_TYPES)
 from vitalspark.sources.exports import header_ok, latest_export_scan
-from vitalspark.sources.store import write_table
+from vitalspark.sources.store import write_months, write_table
 
 
 @dataclass
 class LoadResult:
-    """What one load produced: its report, the merged table and skipped subjects."""
+    """What one load produced: its report, the merged table and skipped subjects.
+
+    ``changed`` holds the rows that were written, by month: whole months of a daily table, new rows of
+    the lab table.
+    """
     report: DataFrame
     table: DataFrame
+    changed: DataFrame | None = None
     skipped: DataFrame | None = None
     warnings: DataFrame | None = None
 
@@ -70,6 +75,11 @@ def _report(chosen: DataFrame, counts: DataFrame, dates: DataFrame, keys) -> Dat
                              for c in ("inserted", "updated", "bad_dates"))))
 
 
+def stored_columns(store: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The stored columns, and the month folders of a table that lies in them."""
+    return loads.conform(store, types, keep=[c for c in ("month",) if c in store.columns])
+
+
 def _load_daily(chosen, staged, store, types, load_ts, table_name, out_path, keys) -> LoadResult:
     """Merge a staged daily batch into ``store``; report; write when ``out_path``.
 
@@ -82,15 +92,15 @@ def _load_daily(chosen, staged, store, types, load_ts, table_name, out_path, key
         staged = write_table(staged, out_path.rstrip("/") + "_batch", (*keys, "date"))
     batch = loads.conform(staged.where(F.col("date").isNotNull()), types,
                           {"created_at": _stamp(load_ts)})
-    merged = loads.upsert(store, batch, (*keys, "date"))
     counts = loads.upsert_counts(store, batch, table_name, (*keys, "date"), keys)
     report = _report(chosen, counts, _date_report(staged, keys), keys)
-    if out_path:
-        # Write the small report first: a failed date check stops the load
-        # here, before the merged table is written.
-        report = write_table(report, out_path.rstrip("/") + "_report")
-        merged = write_table(merged, out_path, (*keys, "date"))
-    return LoadResult(report, merged)
+    if not out_path:
+        return LoadResult(report, loads.upsert(store.drop("month"), batch, (*keys, "date")))
+    # Write the small report first: a failed date check stops the load
+    # here, before the merged months are written.
+    report = write_table(report, out_path.rstrip("/") + "_report")
+    changed = write_months(loads.changed_months(store, batch, (*keys, "date")), out_path, (*keys, "date"))
+    return LoadResult(report, loads.with_changes(store, changed), changed)
 
 
 def refresh_nutrition(export_files: DataFrame, meal_log: DataFrame, store: DataFrame, load_ts,
@@ -98,7 +108,7 @@ def refresh_nutrition(export_files: DataFrame, meal_log: DataFrame, store: DataF
     """Newest meal export per subject into the stored daily nutrition table."""
     chosen, skipped = _chosen_files(export_files, "meals", keys)
     staged = daily.nutrition_daily_of(_rows_of(meal_log, chosen, keys), keys, keep_bad=True)
-    store = loads.conform(loads.evolve_nutrition_schema(store), NUTRITION_TYPES)
+    store = stored_columns(loads.evolve_nutrition_schema(store), NUTRITION_TYPES)
     result = _load_daily(chosen, staged, store, NUTRITION_TYPES, load_ts, NUTRITION_TABLE,
                          out_path, keys)
     result.skipped = skipped
@@ -110,7 +120,7 @@ def refresh_activity(export_files: DataFrame, workout_log: DataFrame, store: Dat
     """Newest workout export per subject into the stored daily activity table."""
     chosen, skipped = _chosen_files(export_files, "workouts", keys)
     staged = daily.activity_daily_of(_rows_of(workout_log, chosen, keys), keys, keep_bad=True)
-    result = _load_daily(chosen, staged, loads.conform(store, ACTIVITY_TYPES), ACTIVITY_TYPES,
+    result = _load_daily(chosen, staged, stored_columns(store, ACTIVITY_TYPES), ACTIVITY_TYPES,
                          load_ts, ACTIVITY_TABLE, out_path, keys)
     result.skipped = skipped
     return result
@@ -127,7 +137,7 @@ def refresh_body(export_files: DataFrame, scale_readings: DataFrame, store: Data
     chosen, skipped = _chosen_files(export_files, "scale", keys)
     staged = daily.body_latest_per_day_of(_rows_of(scale_readings, chosen, keys), keys,
                                           keep_bad=True)
-    result = _load_daily(chosen, staged, loads.conform(store, BODY_TYPES), BODY_TYPES, load_ts,
+    result = _load_daily(chosen, staged, stored_columns(store, BODY_TYPES), BODY_TYPES, load_ts,
                          BODY_TABLE, out_path, keys)
     result.skipped = skipped
     if out_path:
@@ -144,55 +154,22 @@ def refresh_labs(report_pages: DataFrame, store: DataFrame, load_ts,
     """Every report page parsed and the results not yet stored inserted.
 
     The report gives per subject the rows inserted, skipped (already stored
-    or repeated within the batch) and rejected by a constraint.
+    or repeated within the batch) and rejected by a constraint.  With ``out_path``
+    the pages are parsed once and only new results are written, in folders named for
+    the load; the stored ones are never written again.
     """
-    parsed = labs.parse_lab_reports(report_pages, strict)
-    batch = loads.parsed_to_stored(parsed, load_ts)
-    merged, counts = loads.insert_new_labs(store, batch)
+    batch = loads.parsed_to_stored(labs.parse_lab_reports(report_pages, strict), load_ts)
     if out_path:
-        merged = write_table(merged, out_path, ("subject_id", "test_date"))
-    return LoadResult(counts, merged)
-
-
-def refresh_tables(tables, load_ts, out_dir: str | None = None,
-                   keys=("subject_id",)) -> DataFrame:
-    """The four loads together, then the quality report over the new tables.
+        batch = write_table(batch, out_path.rstrip("/") + "_batch", ("subject_id", "test_date"))
+    new, counts = loads.new_labs(store, batch)
+    if out_path:
+        counts = write_table(counts, out_path.rstrip("/") + "_report")
+        new = write_months(new, out_path, ("subject_id", "test_date"), load=re.sub(r"\W", "-", str(load_ts)))
+    stored = store.drop("month", "load")
+    return LoadResult(counts, stored.unionByName(new.select(*stored.columns)), new)
 
-    Without ``out_dir`` nothing is written and the loads stay lazy plans.
 
-    Returns one row per subject and table with the load's counts beside the
-    table's coverage and calorie anomalies.
-    """
-    def out(name):
-        return os.path.join(out_dir, name) if out_dir else None
-
-    # The four loads read and write disjoint tables, so their Spark jobs are
-    # submitted from four threads and share the cluster instead of queueing.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        jobs = [
-            pool.submit(refresh_nutrition, tables.export_files, tables.meal_log,
-                        tables.nutrition_store, load_ts, out(NUTRITION_TABLE), keys),
-            pool.submit(refresh_activity, tables.export_files, tables.workout_log,
-                        tables.activity_store, load_ts, out(ACTIVITY_TABLE), keys),
-            pool.submit(refresh_body, tables.export_files, tables.scale_readings,
-                        tables.body_store, load_ts, out(BODY_TABLE), keys),
-            pool.submit(refresh_labs, tables.report_pages, tables.lab_store, load_ts,
-                        out(LAB_TABLE))]
-        n, a, b, lab = (j.result() for j in jobs)
-    counts = (n.report.withColumn("table_name", F.lit(NUTRITION_TABLE))
-              .unionByName(a.report.withColumn("table_name", F.lit(ACTIVITY_TABLE)))
-              .unionByName(b.report.withColumn("table_name", F.lit(BODY_TABLE))))
-    report = quality.data_quality_report(n.table, a.table, b.table, keys=keys)
-    lab_rows = lab.table.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("days"), F.min("test_date").alias("first_date"),
-        F.max("test_date").alias("last_date")).withColumn("table_name", F.lit(LAB_TABLE))
-    lab_counts = lab.report.select(*keys, "inserted", F.lit(0).cast("bigint").alias("updated"),
-                                   F.lit(0).cast("bigint").alias("bad_dates"),
-                                   F.lit(LAB_TABLE).alias("table_name"))
-    report = report.unionByName(lab_rows, allowMissingColumns=True)
-    counts = counts.unionByName(lab_counts)
-    return (report.join(counts, [*keys, "table_name"], "full")
-            .select(*keys, "table_name",
-                    *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("inserted", "updated", "bad_dates")),
-                    "days", "first_date", "last_date", "calorie_anomalies"))
+def require_results(lab_report: DataFrame) -> None:
+    """Fail if no lab report gave any result, loaded or not."""
+    if lab_report.isEmpty():
+        raise RuntimeError("no lab report yields a result")

@@ -89,8 +89,8 @@ def header_ok(source: Column, header: Column) -> Column:
                                            F.lit(False))
 
 
-# A meal header names a nutrient in capitalised words: ``Vitamin A`` is ``vitamin_a``.
-NUTRIENT_NAMES = {n.replace("_", " ").title(): n for n in NUTRIENTS}
+# A meal header names the nutrients without a unit in capitalised words: ``Vitamin A`` is ``vitamin_a``.
+NUTRIENT_NAMES = {n.replace("_", " ").title(): n for n in NUTRIENTS if n not in HEADER_TARGETS["meals"].values()}
 
 
 def _target(source: Column, name: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _local(path: str) -> str:
@@ -49,3 +50,34 @@ def committed(spark, path: str) -> bool:
 def read_if_written(spark, path: str) -> DataFrame | None:
     """The table at ``path`` if a finished write left it there, else None."""
     return spark.read.parquet(path) if committed(spark, path) else None
+
+
+def write_months(df: DataFrame, path: str, sort_by=("subject_id",), load: str | None = None) -> DataFrame:
+    """Write rows that carry their ``month`` to one folder per month, and read them back.
+
+    ``load`` names the load in a further level of folders, so that later loads can add
+    files to a month without touching those that lie there.  Without rows only the
+    commit marker is written.
+    """
+    levels = ("month", "load") if load else ("month",)
+    df = df.withColumn("load", F.lit(load).cast("string")) if load else df
+    # Rebalanced, a small month is one file and a large one is split over many tasks.
+    df.hint("rebalance", "month").sortWithinPartitions(*levels, *sort_by).write.mode("overwrite").partitionBy(*levels).parquet(path)
+    return read_months(df.sparkSession, path, df)
+
+
+def read_months(spark, path: str, like: DataFrame) -> DataFrame:
+    """Rows written by ``write_months``, with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def publish_months(changed: DataFrame, table_path: str) -> None:
+    """Put the months of ``changed`` (and loads, if it has them) in place of the same ones of a lasting table.
+
+    ``changed`` must be written already: it is only read here, so a stopped call is repeated with
+    the same result.  Spark keeps the new files aside until all of them are complete, and
+    the folders of other months and loads are not touched.
+    """
+    levels = [c for c in ("month", "load") if c in changed.columns]
+    (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*levels).parquet(table_path))
