@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions import labtext as lt
+from vitalspark.functions.numbers import nan_to_null
 from vitalspark.operators.analytics import _as_date
 
 # Markers charted by default: test names whose lower case contains one of these.
@@ -135,3 +136,21 @@ def lab_result_history(labs: DataFrame, keys=("subject_id",)) -> DataFrame:
         F.nullif(F.col("flag"), F.lit("")).alias("result_flag"),
         F.when(F.col("previous_date").isNotNull(), F.col("flag") != F.col("previous_flag"))
         .alias("flag_changed"))
+
+
+def lab_flag_audit(labs: DataFrame) -> DataFrame:
+    """Results whose abnormal mark contradicts their own reference range, with the first finding that applies.
+
+    ``missed``: outside the range but not marked.  ``unfounded``: marked but inside.  ``wrong_side``: flagged high
+    below the range, or low above it.  A value equal to a bound is inside, a missing bound
+    sets no limit, and NaN counts as missing.
+    """
+    names = ("result_value", "reference_range_low", "reference_range_high")
+    value, low, high = (nan_to_null(F.col(c)) for c in names)
+    side = F.when(value < low, "below").when(value > high, "above").otherwise("inside")
+    marked = F.coalesce("is_abnormal", F.lit(False))
+    inside = F.col("side") == "inside"
+    wrong = ((F.col("side") == "below") & (F.col("result_flag") == "H")) | ((F.col("side") == "above") & (F.col("result_flag") == "L"))
+    finding = F.when(~inside & ~marked, "missed").when(inside & marked, "unfounded").when(wrong, "wrong_side")
+    return (labs.where(value.isNotNull() & (low.isNotNull() | high.isNotNull())).withColumn("side", side).withColumn("finding", finding)
+            .where("finding IS NOT NULL").select("subject_id", "test_date", "test_name", "finding", "side", names[0], "result_flag", *names[1:]))

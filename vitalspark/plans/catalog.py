@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators import analytics as an
-from vitalspark.operators import cleaning, daily, lab_analytics as la, lab_habits, labs, load_checks, loads, quality
+from vitalspark.operators import cleaning, daily, diary, lab_analytics as la, lab_habits, labs, load_checks, loads, quality
 from vitalspark.plans import defaults as d
 from vitalspark.plans import export, history, inbox as inbox_loads, refresh, refresh_run
 from vitalspark.schemas import (ACTIVITY_TABLE, ACTIVITY_TYPES, BODY_TABLE, BODY_TYPES,
@@ -30,10 +30,14 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _tag(tables_dir: str) -> str:
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def output_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a query writes: a new folder for every call, below the shared work
     folder, so that the results of earlier calls stay readable."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    tag = _tag(tables_dir)
     stamp = d.LOAD_TS.replace(" ", "T").replace(":", "")
     return run_folder(spark, "vitalspark", spark.sparkContext.applicationId, tag, name,
                       uuid.uuid4().hex, f"load_ts={stamp}")
@@ -421,8 +425,8 @@ def report_pages_scan(spark, tables_dir):
 def stage_snapshot(spark, tables_dir):
     """Snapshot each source's extract and transform stages; report rows per stage."""
     t = _t(spark, tables_dir)
-    folder = output_folder(spark, tables_dir, "snapshots")
-    run_id = d.LOAD_TS.replace(" ", "T").replace(":", "")
+    folder = run_folder(spark, "vitalspark", "snapshots", _tag(tables_dir))
+    run_id = snapshots.new_run_id()
     out = []
     for name, rows, rollup, source in (
             ("meal_log", t.meal_log, daily.nutrition_daily_of, "meals"),
@@ -460,6 +464,20 @@ def rebuild_nutrition_history(spark, tables_dir):
         spark, t.export_files, t.meal_log, output_folder(spark, tables_dir, "nutrition_history"))
 
 
+def diary_revisions(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return diary.diary_revisions(history.daily_per_file(t.export_files, t.meal_log))
+
+
+def calories_by_meal(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return diary.calories_by_meal(history.qualifying_meal_files(t.export_files), t.meal_log)
+
+
+def lab_flag_audit(spark, tables_dir):
+    return la.lab_flag_audit(_t(spark, tables_dir).lab_store)
+
+
 def lab_result_history(spark, tables_dir):
     return la.lab_result_history(_t(spark, tables_dir).lab_store)
 

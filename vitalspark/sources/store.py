@@ -42,6 +42,15 @@ def _exists(spark, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def subfolders(spark, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none if it doesn't exist."""
+    if not _exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [f.getPath().getName() for f in found if f.isDirectory()]
+
+
 def committed(spark, path: str) -> bool:
     """True when a write to ``path`` finished (Spark's committer left ``_SUCCESS``)."""
     return _exists(spark, path.rstrip("/") + "/_SUCCESS")
