@@ -128,7 +128,7 @@ def test_health_export_lines_are_in_order(spark):
     text = spark.read.text(out)
     subject = t.lab_store.select("subject_id").first()[0]
     mine = [r["value"] for r in text.where(F.col("subject_id") == subject).collect()]
-    assert mine[0].startswith("day,calories_intake")
+    assert mine[0].startswith("date,calories_intake")
     avg_at = next(i for i, line in enumerate(mine) if line.startswith("AVERAGE"))
     assert mine[avg_at + 1:avg_at + 4] == ["", "", "LAB_RESULTS"]
     assert mine[avg_at + 4].startswith("test_date,panel_name")
