@@ -58,3 +58,19 @@ def test_daily_view_shuffles_once(spark):
 def test_top_k_is_cut_before_the_shuffle(spark, name):
     text = plan(getattr(catalog, name)(spark, folder("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("name", ["nutrition_daily", "activity_daily", "activity_by_type", "body_latest_per_day"])
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_only_daily_sums_are_shuffled(spark, name, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        tree = plan(getattr(catalog, name)(spark, folder("sf0.001"))).split("\n\n")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line)
+    above = tree[max(i for i in range(scan) if "Exchange" in tree[i]):scan]
+    assert any("Aggregate" in line for line in above)
+    # A small list of newest files filters the rows before they are summed.
+    assert any("BroadcastHashJoin" in line for line in above) == (threshold != "-1")

@@ -109,15 +109,27 @@ def test_write_table_never_overwrites_its_input(spark):
 def test_history_rebuild_resumes_and_matches_newest_file_per_day(spark):
     t = Tables(spark, folder("sf0.001"))
     out = scratch()
-    first = history.rebuild_nutrition_history(spark, t.export_files, t.meal_log, out)
-    rows = sorted(tuple(r) for r in first.collect())
-    months = [m for m in os.listdir(os.path.join(out, "deltas")) if m.startswith("month=")]
-    assert months and all(os.path.exists(os.path.join(out, "deltas", m, "_SUCCESS")) for m in months)
-    again = history.rebuild_nutrition_history(spark, t.export_files, t.meal_log, out)
-    assert sorted(tuple(r) for r in again.collect()) == rows
-    per_file = history.daily_per_file(t.export_files, t.meal_log)
-    at_once = history.newest_file_per_day(per_file).select(*history.HISTORY_COLUMNS)
-    assert sorted(tuple(r) for r in at_once.collect()) == rows
+    steps = lambda: sorted(f for f in os.listdir(os.path.join(out, "files")) if f.startswith("step="))
+    rebuild = lambda files: sorted(tuple(r) for r in history.rebuild_nutrition_history(spark, files, t.meal_log, out).collect())
+    at_once = lambda files: sorted(tuple(r) for r in history.newest_file_per_day(history.daily_per_file(files, t.meal_log))
+                                   .select(*history.HISTORY_COLUMNS).collect())
+    older = t.export_files.where("mtime < '2026-01-01'")
+    assert 0 < older.count() < t.export_files.count()
+    assert rebuild(older) == at_once(older)
+    # Stopped before its list of files was complete, a step is done again.
+    os.remove(os.path.join(out, "files", steps()[0], "_SUCCESS"))
+    assert rebuild(older) == at_once(older) and len(steps()) == 1
+    # Later exports are summed in a step of their own, and a finished rebuild is only read.
+    assert rebuild(t.export_files) == at_once(t.export_files) and len(steps()) == 2
+    assert rebuild(t.export_files) == at_once(t.export_files) and len(steps()) == 2
+    last = spark.read.parquet(os.path.join(out, "files", steps()[1]))
+    assert last.join(older, "path", "left_semi").isEmpty()
+
+
+def test_history_rebuild_of_nothing_has_typed_columns(spark):
+    t = Tables(spark, folder("sf0.001"))
+    empty = history.rebuild_nutrition_history(spark, t.export_files.limit(0), t.meal_log, scratch())
+    assert empty.count() == 0 and dict(empty.dtypes)["calories"] == "int"
 
 
 def test_health_export_lines_are_in_order(spark):

@@ -1,4 +1,9 @@
-"""Daily rollups of the newest export per subject: nutrition, activity, body."""
+"""Daily rollups of the newest export per subject: nutrition, activity, body.
+
+Rows are summed per file and day first and the newest files picked from those sums.  While
+the list of newest files is small enough to broadcast, Spark moves that pick below the sums,
+so only their rows are read on; beyond that size, sums travel between machines, not rows.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +18,18 @@ from vitalspark.sources.exports import latest_export_scan
 
 def rows_of_newest(rows: DataFrame, export_files: DataFrame, source: str,
                    keys=("subject_id",)) -> DataFrame:
-    """Rows of each subject's newest export of ``source``.
+    """Rows, or sums per file, of each subject's newest export of ``source``.
 
     A semi join against the newest-file list: the list has one row per subject
     and source, so AQE broadcasts it when its measured size allows and
     otherwise runs a skew-split shuffle join.
     """
-    newest = (latest_export_scan(export_files, (source,), keys)
-              .select(*keys, F.col("path").alias("export_file")))
-    return rows.join(newest, [*keys, "export_file"], "left_semi")
+    return rows_of_files(rows, latest_export_scan(export_files, (source,), keys), keys)
+
+
+def rows_of_files(rows: DataFrame, files: DataFrame, keys=("subject_id",)) -> DataFrame:
+    """Rows, or sums per file, of the listed ``files``."""
+    return rows.join(files.select(*keys, F.col("path").alias("export_file")), [*keys, "export_file"], "left_semi")
 
 
 def _sum0(col, to=None):
@@ -57,7 +65,8 @@ def nutrition_daily_of(meals: DataFrame, keys=("subject_id",), by=(), keep_bad:
 def nutrition_daily(export_files: DataFrame, meal_log: DataFrame,
                     keys=("subject_id",)) -> DataFrame:
     """Each subject's newest meal export summed per day."""
-    return nutrition_daily_of(rows_of_newest(meal_log, export_files, "meals", keys), keys)
+    per_file = nutrition_daily_of(meal_log, keys, by=("export_file",))
+    return rows_of_newest(per_file, export_files, "meals", keys).drop("export_file")
 
 
 def _workouts(workouts: DataFrame, keep_bad: bool = False) -> DataFrame:
@@ -99,25 +108,26 @@ def activity_daily_of(workouts: DataFrame, keys=("subject_id",), grain: str = "d
 def activity_daily(export_files: DataFrame, workout_log: DataFrame, keys=("subject_id",),
                    grain: str = "day") -> DataFrame:
     """Each subject's newest workout export summed per calendar day."""
-    return activity_daily_of(rows_of_newest(workout_log, export_files, "workouts", keys),
-                             keys, grain)
+    per_file = activity_daily_of(workout_log, (*keys, "export_file"), grain)
+    return rows_of_newest(per_file, export_files, "workouts", keys).drop("export_file")
 
 
 def activity_by_type(export_files: DataFrame, workout_log: DataFrame,
                      keys=("subject_id",)) -> DataFrame:
     """Newest-export workouts summed per day and exact activity type, with timed rows."""
-    rows = _workouts(rows_of_newest(workout_log, export_files, "workouts", keys)) \
-        .where(F.col("activity_type").isNotNull())
-    return (rows.groupBy(*keys, "date", "activity_type")
-            .agg(_sum0(F.col("calories").cast("double")).alias("calories_burned"),
-                 _sum0(F.col("distance")).alias("distance"),
-                 _sum0(F.col("steps").cast("double")).alias("steps"),
-                 F.count("time").alias("timed")))
+    per_file = (_workouts(workout_log).where(F.col("activity_type").isNotNull())
+                .groupBy(*keys, "export_file", "date", "activity_type")
+                .agg(_sum0(F.col("calories").cast("double")).alias("calories_burned"),
+                     _sum0(F.col("distance")).alias("distance"),
+                     _sum0(F.col("steps").cast("double")).alias("steps"),
+                     F.count("time").alias("timed")))
+    return rows_of_newest(per_file, export_files, "workouts", keys).drop("export_file")
 
 
 def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
-                           order: str = "time", keep_bad: bool = False) -> DataFrame:
-    """One whole scale reading per subject and day: the last one taken.
+                           order: str = "time", keep_bad: bool = False,
+                           files: DataFrame | None = None) -> DataFrame:
+    """One whole scale reading per subject and day, of the listed ``files`` if given: the last one taken.
 
     ``order='time'`` compares times of day; ``order='text'`` compares the raw
     text, as older tooling did.  Ties go to the greater weight, then body fat,
@@ -128,7 +138,8 @@ def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
     ts = parse_export_time(F.col("time_of_measurement"))
     rows = readings.withColumn("ts", ts)
     rows = rows if keep_bad else rows.where(F.col("ts").isNotNull())
-    rows = rows.select(*keys, F.to_date("ts").alias("date"), "ts", "time_of_measurement",
+    by = list(keys) if files is None else [*keys, "export_file"]
+    rows = rows.select(*by, F.to_date("ts").alias("date"), "ts", "time_of_measurement",
                        *(nan_to_null(F.col(c)).alias(c) for c in BODY_DOUBLES),
                        *(round_to_int(F.col(c)).alias(c) for c in BODY_INTS))
     first = ["ts" if order == "time" else "time_of_measurement",
@@ -136,15 +147,17 @@ def body_latest_per_day_of(readings: DataFrame, keys=("subject_id",),
     rest = [c for c in (*BODY_DOUBLES, *BODY_INTS) if c not in first]
     rank = F.struct(*first, *rest, "ts")
     pick = F.max_by(F.struct(*BODY_DOUBLES, *BODY_INTS), rank)
-    return (rows.groupBy(*keys, "date").agg(pick.alias("r"), *_row_count(keep_bad))
+    last = rows.groupBy(*by, "date").agg(pick.alias("r"), *_row_count(keep_bad))
+    # Spark moves the pick of files below this grouping only where nothing stands between the two.
+    return ((last if files is None else rows_of_files(last, files, keys))
             .select(*keys, "date", "r.*", *(["_rows"] if keep_bad else [])))
 
 
 def body_latest_per_day(export_files: DataFrame, scale_readings: DataFrame,
                         keys=("subject_id",), order: str = "time") -> DataFrame:
     """The last reading of each day from each subject's newest scale export."""
-    return body_latest_per_day_of(rows_of_newest(scale_readings, export_files, "scale", keys),
-                                  keys, order)
+    return body_latest_per_day_of(scale_readings, keys, order,
+                                  files=latest_export_scan(export_files, ("scale",), keys))
 
 
 def body_outliers(body_daily: DataFrame, weight_bounds=(140.0, 300.0),

@@ -458,10 +458,11 @@ def health_export(spark, tables_dir):
     return spark.read.text(out)
 
 
-def rebuild_nutrition_history(spark, tables_dir):
+def rebuild_nutrition_history(spark, tables_dir, run_id=None):
+    """A new rebuild, or with the ``run_id`` of an earlier one its continuation, also from another session."""
     t = _t(spark, tables_dir)
-    return history.rebuild_nutrition_history(
-        spark, t.export_files, t.meal_log, output_folder(spark, tables_dir, "nutrition_history"))
+    folder = run_folder(spark, "vitalspark", "nutrition-history", f"run_id={run_id or uuid.uuid4().hex}")
+    return history.rebuild_nutrition_history(spark, t.export_files, t.meal_log, folder)
 
 
 def diary_revisions(spark, tables_dir):

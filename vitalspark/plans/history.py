@@ -2,23 +2,13 @@
 
 Replaying all exports in file-time order through the daily upsert means: for
 each subject and day, the row comes from the newest qualifying file that has
-a parsable entry on that day, summed over that file's rows only.  The job
-runs in steps, each written to the shared work folder:
-
-1. one pass over the meal rows gives daily sums per file, stored partitioned
-   by the file's mtime month;
-2. months are replayed in order: each month's newest file per day (a grouped
-   ``max_by`` on ``(mtime, path)``) is written as that month's delta.  The
-   write's commit marker records the finished month, so a restarted job
-   resumes after the last finished month and never redoes or loses one;
-3. the deltas are compacted: per day, the row of the latest month wins, which
-   is what upserting the months one after another leaves behind.
-
-Later months hold only newer files, so month order plus the per-day pick
-inside a month is file-time order.  Each month writes only its own rows and
-the compaction reads every delta once, so the work grows with the data, not
-with months times table size.  The loop runs once per month of file history,
-never once per file.
+a parsable entry on that day, summed over that file's rows only.  That pick can be
+made in any order, so all files are worked on at once:
+
+1. one job sums the meal rows per file and day, then writes the list of the files
+   it has done.  A rebuild that is started again sums only files not on a list:
+   all of them if the job was stopped, new exports if it had ended;
+2. one job takes each day's row from its newest file and writes the table.
 """
 
 from __future__ import annotations
@@ -29,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.operators.daily import nutrition_daily_of
-from vitalspark.schemas import NUTRIENTS, NUTRITION_TYPES
+from vitalspark.schemas import NUTRIENTS
 from vitalspark.sources.exports import csv_candidates, header_ok
-from vitalspark.sources.store import committed, read_if_written, write_table
+from vitalspark.sources.store import committed, read_if_written, subfolders, write_table
 
 HISTORY_COLUMNS = ("subject_id", "date", "source_file", "calories", *NUTRIENTS, "meal_count")
 
@@ -44,19 +34,18 @@ def qualifying_meal_files(export_files: DataFrame, keys=("subject_id",)) -> Data
 
 
 def daily_per_file(export_files: DataFrame, meal_log: DataFrame, keys=("subject_id",)) -> DataFrame:
-    """Daily nutrition sums of every qualifying file, with the file's mtime month."""
-    files = qualifying_meal_files(export_files, keys)
-    rows = meal_log.join(files.select(*keys, F.col("path").alias("export_file")),
-                         [*keys, "export_file"], "left_semi")
-    daily = nutrition_daily_of(rows, keys, by=("export_file",))
-    return (daily.join(files.select(*keys, F.col("path").alias("export_file"), "mtime"),
-                       [*keys, "export_file"])
-            .withColumn("month", F.date_format("mtime", "yyyy-MM")))
+    """Daily nutrition sums of every qualifying file, with the file's mtime."""
+    return _sums_of(qualifying_meal_files(export_files, keys), meal_log, keys)
+
+
+def _sums_of(files: DataFrame, meal_log: DataFrame, keys) -> DataFrame:
+    return (nutrition_daily_of(meal_log, keys, by=("export_file",))
+            .join(files.withColumnRenamed("path", "export_file"), [*keys, "export_file"]))
 
 
 def newest_file_per_day(per_file: DataFrame, keys=("subject_id",)) -> DataFrame:
     """Per subject and day, the row of the newest file (mtime, then path)."""
-    value_cols = [c for c in per_file.columns if c not in (*keys, "date", "month")]
+    value_cols = [c for c in per_file.columns if c not in (*keys, "date")]
     pick = F.max_by(F.struct(*value_cols), F.struct("mtime", "export_file"))
     return (per_file.groupBy(*keys, "date").agg(pick.alias("r"))
             .select(*keys, "date", "r.*").withColumnRenamed("export_file", "source_file"))
@@ -66,29 +55,24 @@ def rebuild_nutrition_history(spark: SparkSession, export_files: DataFrame, meal
                               folder: str, keys=("subject_id",)) -> DataFrame:
     """Replay every qualifying meal export through the daily upsert; see module doc.
 
-    ``folder`` holds the per-file sums, the monthly deltas and the rebuilt
-    table; rerunning with the same folder resumes.
+    ``folder`` holds the sums and lists of files by step, and the rebuilt tables;
+    rerunning with the same folder resumes.
     """
-    per_file_path = os.path.join(folder, "daily_per_file")
-    per_file = read_if_written(spark, per_file_path)
-    if per_file is None:
-        per_file = write_table(daily_per_file(export_files, meal_log, keys), per_file_path,
-                               sort_by=(*keys, "date"), partition_by=("month",))
-    months = [r["month"] for r in per_file.select("month").distinct().orderBy("month").collect()]
-    for month in months:
-        delta_path = os.path.join(folder, "deltas", f"month={month}")
-        if committed(spark, delta_path):
-            continue
-        delta = newest_file_per_day(per_file.where(F.col("month") == month), keys) \
-            .select(*HISTORY_COLUMNS, "mtime")
-        write_table(delta, delta_path, (*keys, "date"))
-    if not months:
-        types = NUTRITION_TYPES | {"source_file": "string"}
-        return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in HISTORY_COLUMNS))
-    deltas = spark.read.option("basePath", os.path.join(folder, "deltas")).parquet(
-        *(os.path.join(folder, "deltas", f"month={m}") for m in months))
-    value_cols = [c for c in HISTORY_COLUMNS if c not in (*keys, "date")]
-    latest = (deltas.groupBy(*keys, "date")
-              .agg(F.max_by(F.struct(*value_cols), F.col("month")).alias("r"))
-              .select(*keys, "date", "r.*"))
-    return write_table(latest, os.path.join(folder, "table"), (*keys, "date")).select(*HISTORY_COLUMNS)
+    lists, sums = os.path.join(folder, "files"), os.path.join(folder, "daily_per_file")
+    steps = [s for s in sorted(subfolders(spark, lists)) if committed(spark, os.path.join(lists, s))]
+    files = qualifying_meal_files(export_files, keys)
+    if steps:
+        done = spark.read.parquet(*(os.path.join(lists, s) for s in steps))
+        files = files.join(done, files.columns, "left_anti")
+    if not steps or not files.isEmpty():
+        step = f"step={len(steps):06d}"
+        write_table(_sums_of(files, meal_log, keys), os.path.join(sums, step), (*keys, "date"))
+        # Written last, as this list is what marks the files as done.
+        write_table(files, os.path.join(lists, step), keys)
+        steps.append(step)
+    path = os.path.join(folder, f"table-{steps[-1]}")
+    table = read_if_written(spark, path)
+    if table is None:
+        per_file = spark.read.parquet(*(os.path.join(sums, s) for s in steps))
+        table = write_table(newest_file_per_day(per_file, keys), path, (*keys, "date"))
+    return table.select(*HISTORY_COLUMNS)

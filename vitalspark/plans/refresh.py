@@ -47,11 +47,6 @@ def _chosen_files(export_files: DataFrame, source: str, keys) -> tuple[DataFrame
     return newest.where(ok), newest.where(~ok)
 
 
-def _rows_of(rows: DataFrame, chosen: DataFrame, keys) -> DataFrame:
-    return rows.join(chosen.select(*keys, F.col("path").alias("export_file")),
-                     [*keys, "export_file"], "left_semi")
-
-
 def _date_report(staged: DataFrame, keys) -> DataFrame:
     """Per subject: rows of the chosen file whose date does not parse.
 
@@ -107,7 +102,8 @@ def refresh_nutrition(export_files: DataFrame, meal_log: DataFrame, store: DataF
                       out_path: str | None = None, keys=("subject_id",)) -> LoadResult:
     """Newest meal export per subject into the stored daily nutrition table."""
     chosen, skipped = _chosen_files(export_files, "meals", keys)
-    staged = daily.nutrition_daily_of(_rows_of(meal_log, chosen, keys), keys, keep_bad=True)
+    per_file = daily.nutrition_daily_of(meal_log, keys, ("export_file",), keep_bad=True)
+    staged = daily.rows_of_files(per_file, chosen, keys).drop("export_file")
     store = stored_columns(loads.evolve_nutrition_schema(store), NUTRITION_TYPES)
     result = _load_daily(chosen, staged, store, NUTRITION_TYPES, load_ts, NUTRITION_TABLE,
                          out_path, keys)
@@ -119,7 +115,8 @@ def refresh_activity(export_files: DataFrame, workout_log: DataFrame, store: Dat
                      out_path: str | None = None, keys=("subject_id",)) -> LoadResult:
     """Newest workout export per subject into the stored daily activity table."""
     chosen, skipped = _chosen_files(export_files, "workouts", keys)
-    staged = daily.activity_daily_of(_rows_of(workout_log, chosen, keys), keys, keep_bad=True)
+    per_file = daily.activity_daily_of(workout_log, (*keys, "export_file"), keep_bad=True)
+    staged = daily.rows_of_files(per_file, chosen, keys).drop("export_file")
     result = _load_daily(chosen, staged, stored_columns(store, ACTIVITY_TYPES), ACTIVITY_TYPES,
                          load_ts, ACTIVITY_TABLE, out_path, keys)
     result.skipped = skipped
@@ -135,8 +132,7 @@ def refresh_body(export_files: DataFrame, scale_readings: DataFrame, store: Data
     ``warnings`` and still load unchanged.
     """
     chosen, skipped = _chosen_files(export_files, "scale", keys)
-    staged = daily.body_latest_per_day_of(_rows_of(scale_readings, chosen, keys), keys,
-                                          keep_bad=True)
+    staged = daily.body_latest_per_day_of(scale_readings, keys, keep_bad=True, files=chosen)
     result = _load_daily(chosen, staged, stored_columns(store, BODY_TYPES), BODY_TYPES, load_ts,
                          BODY_TABLE, out_path, keys)
     result.skipped = skipped
