@@ -31,6 +31,21 @@ def test_shards_are_even_and_whole_with_a_hot_text(spark):
     assert sharding.shard_by_bytes(made_up(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_sharding_keeps_columns_named_like_its_own(spark):
+    names = ["_key", "_id", "_range", "_part", "_row", "_first", "_own", "key"]
+    docs = made_up(spark, ["a", "b b", None]).withColumns({n: F.lit(n) for n in names})
+    rows = sharding.shard_by_bytes(docs, shards=2).collect()
+    assert len(rows) == 3 and all(r[n] == n for r in rows for n in names)
+
+
+def test_splitters_are_few_however_large_the_corpus(spark):
+    keyed = spark.range(200_000).select(F.xxhash64("id").alias("key"), "id", (F.col("id") % 50 + 1).alias("size"))
+    splitters = sharding._splitters(keyed, 20, keyed.agg(F.sum("size")).first()[0])
+    assert 15 <= len(splitters) <= 25
+    counts = np.histogram(keyed.select("key").toPandas()["key"], bins=[-2.0**63, *splitters, 2.0**63])[0]
+    assert counts.max() < 3 * 200_000 / 20
+
+
 def test_settling_keeps_the_total_and_the_chances():
     rng = np.random.default_rng(4)
     size, part = rng.integers(1, 500, 60).astype(float), rng.random(60)

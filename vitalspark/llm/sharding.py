@@ -29,15 +29,15 @@ def text_bytes(text_col: str):
     return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
 
 
-def _splitters(keyed: DataFrame, ranges: int) -> np.ndarray:
+def _splitters(keyed: DataFrame, ranges: int, total: int) -> np.ndarray:
     """Boundaries between ``ranges`` ranges, from keys drawn in proportion to size.
 
-    Each record races with an exponential time of rate ``size``; the first to arrive are
-    a weighted sample of ``SAMPLES_PER_RANGE`` keys for each range.
+    Each record arrives after an exponential time of rate ``size``.  Those that arrive before a
+    time set by the corpus size are a weighted sample of at most ``SAMPLES_PER_RANGE`` keys
+    for each range on average, however large the corpus is.
     """
     uniform = (F.abs(F.xxhash64("id", "key", F.lit("draw")) % (1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    drawn = (keyed.select("key", (-F.log(uniform) / F.col("size")).alias("arrival"))
-             .orderBy("arrival").limit(ranges * SAMPLES_PER_RANGE).toPandas())
+    drawn = keyed.where(-F.log(uniform) / F.col("size") < ranges * SAMPLES_PER_RANGE / max(total, 1)).select("key").toPandas()
     keys = np.sort(drawn["key"].to_numpy(np.int64))
     step = max(1, len(keys) // ranges)
     return np.unique(keys[step::step])
@@ -70,7 +70,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
     keyed = saved(own.select(key.alias("key"), key_id.alias("id"), text_bytes(text_col).alias("size")), "keys")
     total = keyed.agg(F.sum("size")).first()[0] or 0
     ranges = max(LEAST_RANGES, total // RANGE_BYTES)
-    splitters = _splitters(keyed, ranges)
+    splitters = _splitters(keyed, ranges, total)
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:
@@ -91,13 +91,14 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
     places = docs.sparkSession.createDataFrame(
         _deal(pieces, shards), "_range int, _part int, shard int, _first long")
     order = Window.partitionBy("_range", "_part").orderBy("_key", "_id")
-    placed = (own.withColumns({"_key": key, "_id": key_id})
+    # The record's own columns travel in a struct, so that none of them can clash with the names used here.
+    placed = (own.select(F.struct("*").alias("_own"), key.alias("_key"), key_id.alias("_id"))
               .withColumn("_range", range_of("_key")).withColumn("_part", part_of("_range", "_id"))
               .withColumn("_row", F.row_number().over(order)))
     # At most two pieces for each range on average, so the table's size is known beforehand.
     return (placed.join(F.broadcast(places), ["_range", "_part"])
             .withColumn("slot", F.col("_first") + F.col("_row") - 1)
-            .select(*own.columns, "shard", "slot"))
+            .select("_own.*", "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
