@@ -3,8 +3,8 @@
 The index is a Parquet table bucketed and sorted by digest, with one row for each
 text ever kept.  A new batch is reduced to one row per digest, and a sort-merge
 anti-join finds the digests that the index lacks; only those rows are appended.  The
-index side of that join is read bucket by bucket and never shuffled, so a daily batch
-costs work in proportion to the batch.
+batch's digests are then looked up in the same way.  Both joins read the index bucket by
+bucket and never shuffle it, so what a daily batch moves grows with the batch alone.
 """
 
 from __future__ import annotations
@@ -39,9 +39,11 @@ class DigestIndex:
          .repartition(self.buckets, "digest").sortWithinPartitions("digest")
          .write.insertInto(self.table))
 
-    def rows(self) -> DataFrame:
-        """All rows as a plain scan, so that a join with it may split a hot digest."""
-        return self.spark.read.schema("keep_id BIGINT, group_size BIGINT, digest STRING").parquet(self.folder)
+    def held(self, digests: DataFrame) -> DataFrame:
+        """The index rows of ``digests`` (one row each), also if two batches at once appended the same digest."""
+        found = digests.select("digest").join(self.spark.table(self.table).hint("merge"), "digest")
+        return (found.groupBy("digest").agg(F.min(F.struct("keep_id", "group_size")).alias("first"))
+                .select("digest", "first.*"))
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
@@ -59,7 +61,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
     rows = saved(docs.select(F.col(id_col).alias("id"),
                              F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256).alias("digest")),
                  "digests")
-    index.append_new(rows.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
-    return (rows.join(index.rows(), "digest")
+    batch = saved(rows.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "batch")
+    index.append_new(batch)
+    # Written, as Spark can split a text with very many copies only where two plain shuffles meet.
+    return (rows.join(saved(index.held(batch), "held"), "digest")
             .select(F.col("id").alias(id_col), "keep_id", "group_size",
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"))
