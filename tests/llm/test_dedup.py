@@ -39,6 +39,22 @@ def test_exact_copies_and_a_second_batch(spark):
     assert {r.doc_id: (r.keep_id, r.kept) for r in again.collect()} == {9: (5, False), 8: (8, True)}
 
 
+def test_lookup_never_shuffles_the_index(spark):
+    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "test-index"), buckets=4)
+    rows = spark.createDataFrame([(i, f"text {i % 50}", None, None) for i in range(200)], DOCS)
+    assert exact_dedup.deduplicate(rows, index).where("kept").count() == 50
+    # Two batches that load one digest at the same time leave it twice.
+    spark.sql(f"INSERT INTO {index.table} SELECT * FROM {index.table} WHERE keep_id = 199")
+    assert exact_dedup.deduplicate(rows, index).count() == 200
+    batch = spark.createDataFrame([("a",), ("b",)], "digest string")
+    tree = index.held(batch)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(tree) if "FileScan" in line)
+    join = max(i for i in range(scan) if "SortMergeJoin" in tree[i])
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    assert not any("Exchange" in line for i, line in enumerate(tree[join:scan], join)
+                   if all(depth(tree[k]) > depth(line) for k in range(i + 1, scan + 1)))
+
+
 def _near_copies():
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdef", k=6))
@@ -122,3 +138,23 @@ def test_vectors_match_brute_force(spark, odd):
     found = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {r.vec_id: r.component_id for r in found} == expected
     assert all(r.n_links == (near[r.vec_id].sum() if r.vec_id < 900 else 0) for r in found)
+
+
+def test_many_copies_of_vectors_over_several_windows(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(6, 16))
+    different = np.concatenate([base.repeat(250, axis=0) + rng.normal(size=(1500, 16)) * 0.07, rng.normal(size=(700, 16))])
+    pick = np.concatenate([np.arange(len(different)), np.full(3000, 4), np.full(40, 2000)])
+    rows = spark.createDataFrame([(int(i), int(p)) for i, p in enumerate(pick)], "vec_id long, pick int")
+    vectors = spark.createDataFrame([(i, v.tolist(), 1, "own") for i, v in enumerate(different)],
+                                    "pick int, embedding array<double>, label int, `row` string")
+    unit = different / np.linalg.norm(different, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    links = near @ np.bincount(pick, minlength=len(different)) - 1
+    group = vector_dedup._first_linked(near)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(rows.join(vectors, "pick")).collect()}
+    assert found == {i: (links[p], group[p]) for i, p in enumerate(pick)}
+
+
+def test_vectors_of_an_empty_table(spark):
+    assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0

@@ -3,7 +3,8 @@
 Each pass hashes a vector to the signs of its products with random directions and sorts the
 vectors by those signs, so that similar vectors often stand close together.  Neighbours
 within a window are compared exactly, and the links found in all passes are united.  Every
-link within a group so found is then counted exactly, block by block.
+link within a group so found is then counted exactly, block by block.  Equal vectors are
+one row with a number of copies throughout.
 """
 
 from __future__ import annotations
@@ -78,17 +79,17 @@ def _window_links(cosine: float):
 
 
 def _count_links(cosine: float):
-    """For two blocks of one group, the number of links that each vector has across them."""
+    """For two blocks of one group, the number of links that each vector has to copies of others across them."""
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         vectors = np.frombuffer(b"".join(rows["unit"])).reshape(len(rows), -1)
         one, two = (np.flatnonzero(rows["block"] == b) for b in (low, high))
         near = vectors[one] @ vectors[two].T >= cosine
-        ids = rows["row"].to_numpy()
+        ids, copies = rows["row"].to_numpy(), rows["copies"].to_numpy()
         if low == high:
             np.fill_diagonal(near, False)
-            return pd.DataFrame({"row": ids[one], "links": near.sum(axis=1)})
-        return pd.DataFrame({"row": ids[np.concatenate([one, two])], "links": np.concatenate([near.sum(axis=1), near.sum(axis=0)])})
+            return pd.DataFrame({"row": ids[one], "links": near @ copies[one]})
+        return pd.DataFrame({"row": ids[np.concatenate([one, two])], "links": np.concatenate([near @ copies[two], copies[one] @ near])})
     return run
 
 
@@ -105,10 +106,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = 12, see
     """
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                                 F.col(vector_col).alias("vector"), F.col(label_col).cast("string").alias("label")), "vectors")
-    usable = saved(rows.where("vector IS NOT NULL AND label IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
-                   .select("row", "label", "vector").mapInPandas(_unit, "row long, label string, unit binary")
-                   .where("unit IS NOT NULL"), "units")
-    turns = usable.mapInPandas(_keys(passes, seed), "row long, label string, unit binary, turn int, size int, key long")
+    every = saved(rows.where("vector IS NOT NULL AND label IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
+                  .select("row", "label", "vector").mapInPandas(_unit, "row long, label string, unit binary")
+                  .where("unit IS NOT NULL").withColumn("digest", F.sha2("unit", 256)), "units")
+    same = saved(every.groupBy("label", "digest").agg(F.min("row").alias("first"), F.count("*").alias("copies")), "copies")
+    usable = saved(every.join(same.select(F.col("first").alias("row"), "copies"), "row").select("row", "label", "unit", "copies"), "different")
+    turns = usable.select("row", "label", "unit").mapInPandas(_keys(passes, seed), "row long, label string, unit binary, turn int, size int, key long")
     order = ["turn", "size", "label", "key", "row"]
     links = (turns.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInPandas(_window_links(cosine), "a long, b long"))
@@ -120,14 +123,18 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, passes: int = 12, see
               .withColumn("block", F.abs(F.xxhash64("row") % F.col("blocks")).cast("int")))
     paired = (member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "row", "block", "unit"))
+                      "row", "block", "unit", "copies"))
     # Dealt by all three keys, or the blocks of a group would stay in the one task that its join put them in.
     counts = (paired.repartition("component", "low", "high").groupBy("component", "low", "high")
               .applyInPandas(_count_links(cosine), "row long, links long")
               .groupBy("row").agg(F.sum("links").alias("n_links")))
 
-    placed = saved(rows.select("row", "id").join(group, F.col("row") == F.col("node"), "left").join(counts, "row", "left")
-                   .select("id", F.coalesce("component", "row").alias("group"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")), "placed")
+    # Every row takes what was found for its vector, and its own copies are linked with it too.
+    found = saved(same.join(group, F.col("first") == F.col("node"), "left").join(counts, F.col("first") == F.col("row"), "left")
+                  .select("label", "digest", F.coalesce("component", "first").alias("group"),
+                          (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links")), "found")
+    placed = saved(rows.select("row", "id").join(every.join(found, ["label", "digest"]).select("row", "group", "n_links"), "row", "left")
+                   .select("id", F.coalesce("group", "row").alias("group"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")), "placed")
     least = saved(placed.groupBy("group").agg(F.min("id").alias("component_id")), "least")
     return (placed.join(least, "group")
             .select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
