@@ -64,7 +64,7 @@ def test_csv_layouts_are_matched_by_name(spark):
     write(os.path.join(root, "subject_id=2", "garmin", "c.CSV"), "Date\nx\n")
     listing = exports.list_export_files(spark, root)
     assert {r["source"] for r in listing.collect()} == {"workouts"}
-    rows = {r["activity_type"]: r for r in exports.csv_scan(spark, listing, "workouts").collect()}
+    rows = {r["activity_type"]: r for r in exports.csv_scan(spark, root, listing, "workouts").collect()}
     assert rows["Run"]["steps"] == "2,000" and rows["Run"]["calories"] == "300" and rows["Run"]["time"] is None
     assert rows["Walk"]["steps"] == "500" and rows["Walk"]["subject_id"] == 2
 
@@ -76,10 +76,21 @@ def test_csv_names_with_signs_and_long_accented_files(spark):
     write(os.path.join(root, "subject_id=2", "garmin", "b.csv"), header + "x" + "Vélo,2026-01-05,\"2,150\"\n" * 4000)
     listing = exports.list_export_files(spark, root)
     assert {r["header"] for r in listing.collect()} == {header.strip()}
-    rows = exports.csv_scan(spark, listing, "workouts").groupBy("subject_id", "calories").count().collect()
+    rows = exports.csv_scan(spark, root, listing, "workouts").groupBy("subject_id", "calories").count().collect()
     assert {tuple(r) for r in rows} == {(1, "--", 1), (2, "2,150", 4000)}
 
 
+def test_csv_scan_reads_listed_files_of_one_vendor(spark):
+    root = scratch()
+    write(os.path.join(root, "subject_id=1", "garmin", "a.csv"), '"Date", Calories,Date\n\n2026-01-05,"say ""1,5""",x\n2026-01-06,,\n')
+    write(os.path.join(root, "subject_id=1", "garmin", "unlisted.csv"), "Date\n2026-01-07\n")
+    write(os.path.join(root, "subject_id=1", "fitindex", "b.csv"), "Date\na,b,c\n")
+    listing = exports.list_export_files(spark, root).where("path NOT LIKE '%unlisted%'")
+    rows = exports.csv_scan(spark, root, listing, "workouts")
+    assert {(r["date"], r["calories"], r["steps"]) for r in rows.collect()} == {("2026-01-05", 'say "1,5"', None), ("2026-01-06", None, None)}
+    assert exports.csv_scan(spark, root, listing.limit(0), "workouts").count() == 0
+
+
 def test_number_text_is_the_shortest_decimal(spark):
     from vitalspark.functions.labtext import number_text
     cases = {0.12345678901234: "0.12345678901234", 1e-12: "0.000000000001", 1e30: "1" + "0" * 30 + ".0",
@@ -88,13 +99,13 @@ def test_number_text_is_the_shortest_decimal(spark):
     assert {r["x"]: r["t"] for r in rows} == cases
 
 
-def test_malformed_csv_fails_the_scan(spark):
+@pytest.mark.parametrize("line", ["Run,2026-01-05,300,extra,fields", "Run,2026-01-05", 'Run,"2026-01-05,300'])
+def test_malformed_csv_fails_the_scan(spark, line):
     root = scratch()
-    write(os.path.join(root, "subject_id=1", "garmin", "a.csv"),
-          "Activity Type,Date,Calories\nRun,2026-01-05,300,extra,fields\n")
+    write(os.path.join(root, "subject_id=1", "garmin", "a.csv"), f"Activity Type,Date,Calories\n{line}\n")
     listing = exports.list_export_files(spark, root)
     with pytest.raises(Exception):
-        exports.csv_scan(spark, listing, "workouts").collect()
+        exports.csv_scan(spark, root, listing, "workouts").collect()
 
 
 def test_write_table_never_overwrites_its_input(spark):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vitalspark.functions.text import strip
 from vitalspark.schemas import NUTRIENTS
@@ -185,35 +184,50 @@ def typed_export_rows(rows: DataFrame, source: str) -> DataFrame:
     return out
 
 
-def csv_scan(spark: SparkSession, listing: DataFrame, source: str,
-             mode: str = "FAILFAST") -> DataFrame:
-    """Rows of the listed CSV exports of one source, columns matched by name.
+# Stands after the last field of a line while it is split, to tell how many fields it has.
+_END = "\u0001"
 
-    Files are grouped by header layout and each layout is read with its own
-    all-string schema; ``enforceSchema=False`` checks every file's header
-    against it, so columns are never matched by position.  ``mode='FAILFAST'``
-    stops on a malformed file.  All values stay text as exported; ``typed_export_rows``
-    gives them the raw tables' types.  The driver holds the layouts, which are few, and
-    the file paths of one layout at a time.  Each row carries
-    ``export_file``, the path it was read from, and ``subject_id`` from the
-    listing; columns absent from a layout are NULL.
+
+def _split_csv(line: Column, most: int) -> Column:
+    """A CSV line as a struct of ``most`` text fields and one more for the end mark."""
+    fields = ", ".join(f"f{i} string" for i in range(most + 1))
+    return F.from_csv(F.concat(line, F.lit("," + _END)), fields, {"escape": '"'})
+
+
+def _as_array(fields: str, most: int) -> Column:
+    return F.array(*(F.col(f"{fields}.f{i}") for i in range(most + 1)))
+
+
+def csv_scan(spark: SparkSession, root: str, listing: DataFrame, source: str) -> DataFrame:
+    """Rows of one source's CSV exports below ``root``, columns matched by name.
+
+    ``listing`` is that of ``list_export_files`` or a part of it; only files in it are read into
+    rows.  All files are read in one scan, and every line is split by its own file's header, so
+    files may differ in their columns and their order.  The result has ``export_file`` (the path),
+    ``subject_id`` and all raw columns of the source; those absent from a file are NULL.  Values
+    stay text as exported; ``typed_export_rows`` gives them the raw tables' types.
+
+    A line with more or fewer fields than its header, or an open quote, stops the scan.  Blank
+    lines and repeated header lines are left out.
     """
     files = csv_candidates(listing, (source,)).where(F.col("header").isNotNull())
-    layouts = [r["header"] for r in files.select("header").distinct().collect()]
-    frames = []
-    for header in sorted(layouts):
-        names = [n.strip() for n in header.split(",")]
-        paths = [r["path"] for r in files.where(F.col("header") == header).select("path").collect()]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-               .option("mode", mode).option("escape", '"').csv(paths))
-        cols = [plain_path().alias("export_file")]
-        cols += [F.col(f"`{n}`").alias(raw_name(source, n)) for n in names if raw_name(source, n)]
-        frames.append(raw.select(*cols))
-    if not frames:
-        return spark.createDataFrame([], "export_file string, subject_id bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    subjects = files.select(F.col("path").alias("export_file"), "subject_id")
-    return out.join(subjects, "export_file", "left")
+    most = files.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    vendor_names = {raw_name(source, name): name for name in (*RAW_NAMES[source], *(NUTRIENT_NAMES if source == "meals" else ()))}
+    named = (files.select("path", "subject_id", "header", _split_csv(F.col("header"), most).alias("fields"))
+             .withColumn("names", F.transform(_as_array("fields", most), strip)))
+    # Places count from 1; a name that the header lacks has place 0.
+    places = named.select(F.col("path").alias("export_file"), "subject_id", "header",
+                          F.array_position(_as_array("fields", most), _END).alias("end"),
+                          F.struct(*(F.array_position("names", name).cast("int").alias(raw)
+                                     for raw, name in vendor_names.items())).alias("place"))
+    folders = [folder for folder, src in VENDOR_SOURCES.items() if src == source]
+    # A condition on the path alone, so that Spark opens no other vendor's files.
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root)
+             .where(F.col("_metadata.file_path").rlike("/(" + "|".join(folders) + ")/"))
+             .select(plain_path().alias("export_file"), F.regexp_replace(F.make_valid_utf8("value"), "^\uFEFF", "").alias("line"))
+             .where(F.trim("line") != ""))
+    rows = (lines.join(places, "export_file").where("line <> header")
+            .withColumn("fields", _split_csv(F.col("line"), most)).withColumn("fields", _as_array("fields", most)))
+    whole = F.array_position("fields", _END) == F.col("end")
+    return (rows.where(F.assert_true(whole, F.concat(F.lit("malformed line in "), "export_file")).isNull())
+            .select("export_file", "subject_id", *(F.get("fields", F.col(f"place.{raw}") - 1).alias(raw) for raw in vendor_names)))
