@@ -88,6 +88,18 @@ def test_secrets_shared_by_owners_are_not_live(spark):
     assert found[3] == found[4] == [] and found[5] == [("hex", 0, 24, 1)]
 
 
+def test_copies_of_a_text_are_not_further_owners_of_its_secret(spark):
+    # A credential made up for the test.
+    secret = "token = q7Zk29xWm4Rt81Lp"
+    copies = made_up(spark, [secret] * 4).withColumn("source", F.col("doc_id").cast("string"))
+    kinds = lambda docs, **bounds: {tuple((s.kind, s.owners) for s in r.spans)
+                                    for r in secret_scan.scan(docs, F.col("doc_id").cast("string"), F.col("source"), **bounds).collect()}
+    assert kinds(copies) == {(("assign", 1), ("live", 1))}
+    used = copies.withColumn("text", F.concat("text", F.lit(" "), "source"))
+    assert kinds(used) == {(("assign", 4),)}
+    assert kinds(used.withColumn("source", F.lit("s")), live_repositories=3) == {(("assign", 1),)}
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"xx": "aeioulmn", "yy": "krtzgpua"}
     rng = random.Random(7)

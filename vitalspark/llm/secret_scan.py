@@ -1,8 +1,9 @@
 """Find secrets and tell widely copied examples from those that only one owner has.
 
 Patterns find candidate secrets in every text.  Their hashes are then counted over the
-whole corpus by distinct repositories and owners: a value that several owners hold is an
-example that people copy, while a varied value that a single owner holds looks live.
+whole corpus by distinct repositories and owners: a value that several owners or very many
+repositories hold is an example that people copy, while a varied value that a single owner holds
+looks live.  Copies of one text tell nothing about who uses the value, so they count as one.
 """
 
 from __future__ import annotations
@@ -49,14 +50,15 @@ def candidates(text: str | None) -> list[dict]:
 
 
 def scan(docs: DataFrame, repository: F.Column, owner: F.Column, id_col: str = "doc_id", text_col: str = "text",
-         live_owners: int = 1) -> DataFrame:
+         live_owners: int = 1, live_repositories: int = 20) -> DataFrame:
     """Secrets of every row of ``docs``: the id and ``spans``, an array in text order.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive), and the number of
-    ``repositories`` and ``owners`` that hold its value.  A value held by at most
-    ``live_owners`` owners, and varied enough to be generated, adds a span of kind ``live``
-    that covers the value alone.  Rows without an owner or repository count as one unnamed
-    owner or repository.  Missing and empty texts have no spans.
+    ``repositories`` and ``owners`` that hold its value; equal texts count as their first owner's.
+    A value held by at most ``live_owners`` owners in at most ``live_repositories`` repositories,
+    and varied enough to be generated, adds a span of kind ``live`` that covers the value alone.
+    Rows without an owner or repository count as one unnamed owner or repository.  Missing and
+    empty texts have no spans.  Repeated rows each get their spans.
     """
     @F.pandas_udf(_FOUND)
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -64,16 +66,18 @@ def scan(docs: DataFrame, repository: F.Column, owner: F.Column, id_col: str = "
             yield pd.Series([candidates(t) for t in batch], dtype=object)
 
     rows = saved(docs.select(F.col(id_col).alias("id"), repository.alias("repository"), owner.alias("owner"),
-                             find(text_col).alias("found")).withColumn("row", F.monotonically_increasing_id()),
+                             F.xxhash64(text_col).alias("print"), find(text_col).alias("found")).withColumn("row", F.monotonically_increasing_id()),
                  "candidates")
-    each = rows.select("row", "repository", "owner", F.explode("found").alias("c")).select("row", "repository", "owner", "c.*")
+    each = (rows.select("row", "repository", "owner", "print", F.explode("found").alias("c"))
+            .select("row", "repository", "owner", "print", "c.*"))
     name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))
-    held = (each.select("value", name("repository").alias("repository"), name("owner").alias("owner")).distinct()
+    first = F.min(F.struct(name("owner").alias("owner"), name("repository").alias("repository")))
+    held = (each.groupBy("value", "print").agg(first.alias("first")).select("value", "first.*").distinct()
             .groupBy("value").agg(F.count_distinct("repository").alias("repositories"),
                                   F.count_distinct("owner").alias("owners")))
     span = lambda start, rank, end: F.struct(F.col(start).alias("start"), F.lit(rank).alias("rank") if isinstance(rank, int)
                                              else F.col(rank).alias("rank"), F.col(end).alias("end"), "repositories", "owners")
-    live = F.col("varied") & (F.col("owners") <= live_owners)
+    live = F.col("varied") & (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
     spans = (each.join(held, "value")
              .select("row", F.explode(F.when(live, F.array(span("start", "rank", "end"), span("from", 3, "to")))
                                       .otherwise(F.array(span("start", "rank", "end")))).alias("span"))
