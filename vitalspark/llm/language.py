@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.llm.names import unused
+
 UNKNOWN = "und"
 DIMENSIONS = 1024
 _SPACE = ord(" ")
@@ -143,7 +145,8 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "
             yield pd.DataFrame(judged, columns=["lang", "score", "sequences"])
 
     own = docs.drop("lang_pred", "lang_score", "lang_sequences")
+    judged = unused(own, "_judged")
     # Said to be nondeterministic, a text is judged once, even if a filter on the result follows.
-    return (own.withColumn("_judged", judge.asNondeterministic()(text_col))
-            .select(*own.columns, F.col("_judged.lang").alias("lang_pred"), F.col("_judged.score").alias("lang_score"),
-                    F.col("_judged.sequences").alias("lang_sequences")))
+    return (own.withColumn(judged, judge.asNondeterministic()(text_col))
+            .select(*own.columns, F.col(f"{judged}.lang").alias("lang_pred"), F.col(f"{judged}.score").alias("lang_score"),
+                    F.col(f"{judged}.sequences").alias("lang_sequences")))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import parts
+from vitalspark.llm.names import unused
 from vitalspark.llm.scratch import saved
 from vitalspark.llm.words import mix, word_hashes, words
 
@@ -163,8 +164,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     own = docs.drop("lines_removed")
     keyed = own.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
     gone = _repeats(keyed, min_words)
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
-    whole = own.withColumn("_doc", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print")))
-    return (whole.join(gone.select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines")), "_doc", "left")
-            .withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(left))
-            .select(*own.columns, F.coalesce(F.size("_lines"), F.lit(0)).alias("lines_removed")))
+    doc, lines = unused(own, "_doc"), unused(own, "_lines")
+    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(lines, i)), "\n")
+    whole = own.withColumn(doc, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print")))
+    return (whole.join(gone.select(F.col("doc").alias(doc), F.col("lines").alias(lines)), doc, "left")
+            .withColumn(text_col, F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(left))
+            .select(*own.columns, F.coalesce(F.size(lines), F.lit(0)).alias("lines_removed")))

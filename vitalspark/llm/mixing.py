@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vitalspark.llm.names import unused
 from vitalspark.llm.scratch import saved
 
 GROUP = 20_000
@@ -120,9 +121,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
     own.  Documents without words get the whole part of their source's rate.  Repeated rows
     are decided together.  The same input and seed give the same result.
     """
-    keys = {"_id": F.col(id_col), "_source": F.col(source_col), "_print": F.xxhash64(text_col)}
-    own = docs.drop(*NAMES).withColumns(keys | {"size": word_count(text_col)})
-    units = saved(own.groupBy(F.col("_id").alias("id"), F.col("_source").alias("source"), F.col("_print").alias("print"),
+    own = docs.drop(*NAMES)
+    id_, source, print_ = (unused(own, name) for name in ("_id", "_source", "_print"))
+    own = own.withColumns({id_: F.col(id_col), source: F.col(source_col), print_: F.xxhash64(text_col), "size": word_count(text_col)})
+    units = saved(own.groupBy(F.col(id_).alias("id"), F.col(source).alias("source"), F.col(print_).alias("print"),
                               F.col("size").alias("each")).agg((F.count("*") * F.col("size")).alias("size")), "units")
     sources = saved(targets(units.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "sources")
     groups = saved(units.groupBy("source").agg(F.ceil(F.count("*") / GROUP).alias("groups")), "groups")
@@ -136,8 +138,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
     settled = (_round(rated, most_groups, seed)
                .select("id", "source", "print", "source_size", "target",
                        (F.col("whole") + F.col("part")).cast("int").alias("copies")))
-    same = (F.col("_id").eqNullSafe(F.col("id")) & F.col("_source").eqNullSafe(F.col("settled.source"))
-            & F.col("_print").eqNullSafe(F.col("print")))
+    same = (F.col(f"own.{id_}").eqNullSafe(F.col("settled.id")) & F.col(f"own.{source}").eqNullSafe(F.col("settled.source"))
+            & F.col(f"own.{print_}").eqNullSafe(F.col("settled.print")))
     return (own.alias("own").join(settled.alias("settled"), same)
             .select(*[F.col(f"own.{c}") for c in docs.columns if c not in NAMES],
                     "own.size", "settled.source_size", "settled.target", "settled.copies"))
@@ -145,6 +147,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
 
 def repeat(mixed: DataFrame) -> DataFrame:
     """The mix itself: every row as many times as ``copies`` says, without the figures."""
+    copy = unused(mixed, "_copy")
     return (mixed.where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("_copy", *NAMES))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .drop(copy, *NAMES))

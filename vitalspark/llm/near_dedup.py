@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm.batches import parts
 from vitalspark.llm.components import components
+from vitalspark.llm.names import unused
 from vitalspark.llm.scratch import saved
 from vitalspark.llm.words import mix, shingles
 
@@ -107,8 +108,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "do
     Rows without an id take part in groups; a group without any id has none.
     """
     own = docs.drop("n_shingles", "component_id", "kept", "chosen")
-    whole = saved(own.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    rows = whole.select(F.col("_row").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    number = unused(own, "_row")
+    whole = saved(own.withColumn(number, F.monotonically_increasing_id()), "documents")
+    rows = whole.select(F.col(number).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = saved(rows.select("row", "text").mapInPandas(_sign, _SIGNED), "signatures")
     classes = saved(signed.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("first")), "sets")
     firsts = signed.join(classes.select(F.col("first").alias("row")), "row", "left_semi")
@@ -164,6 +166,6 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, id_col: str = "do
     # Written first: Spark can split a large group only where two plain shuffles meet.
     chosen = saved(placed.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")), "chosen")
     judged = placed.join(chosen, "group").select(
-        F.col("row").alias("_row"), "n_shingles", F.col("first.id").alias("component_id"),
+        F.col("row").alias(number), "n_shingles", F.col("first.id").alias("component_id"),
         F.col("id").eqNullSafe(F.col("first.id")).alias("kept"), (F.col("row") == F.col("first.row")).alias("chosen"))
-    return whole.join(judged, "_row").select(*own.columns, "n_shingles", "component_id", "kept", "chosen")
+    return whole.join(judged, number).select(*own.columns, "n_shingles", "component_id", "kept", "chosen")

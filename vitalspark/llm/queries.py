@@ -103,6 +103,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(share(3) == 1, F.lit(False))
     known = toxicity.sample(docs, labels.where(~held_out))
     model = toxicity.train(known["text"].tolist(), known["toxic"].to_numpy(), known["weight"].to_numpy())
+    toxicity.calibrate(model, docs, labels.where(~held_out), known["doc_id"][toxicity.teaches(len(known))])
     return (toxicity.score(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("toxic").alias("predicted")))
 

@@ -2,7 +2,7 @@
 
 Words are hashed to embeddings, which words that few of the learnt texts hold lack; filters that span one, two and three words slide over the whole
 text, the strongest answer of each filter is kept, and a logistic layer weighs them.  The score
-at which a text counts as toxic is set for each language on labelled texts that the filters
+at which a text counts as toxic is set for each language on all labelled texts that the filters
 did not learn from, and scores are shifted so that it is the same number everywhere.
 """
 
@@ -26,14 +26,20 @@ WIDTHS = (1, 2, 3)
 THRESHOLD = 0.7
 AT_ONCE = 1 << 15
 TEXTS_AT_ONCE = 128
+# Logits are counted in steps of this size, and those further from 0 than the last step with it.
+STEP, LAST_STEP = 0.05, 1000
+LEAST_TOXIC = 5
 _WORDS = regex.compile(r"\p{L}+")
 
-# Frequent short words that tell apart the languages for which thresholds are set.
+# Frequent words, each of one language only, that tell apart the languages for which thresholds are set.
 COMMON_WORDS = {
     "de": {"der", "die", "das", "und", "nicht", "ist", "von", "mit", "den", "ein"},
     "en": {"the", "and", "of", "to", "is", "that", "with", "was", "for", "it"},
     "es": {"el", "los", "las", "y", "que", "en", "una", "por", "con", "del"},
     "fr": {"le", "les", "et", "des", "est", "une", "pour", "dans", "qui", "du"},
+    "it": {"il", "di", "che", "è", "della", "gli", "sono", "più", "anche", "nel"},
+    "nl": {"het", "een", "van", "niet", "zijn", "op", "dat", "ook", "voor", "maar"},
+    "pt": {"não", "os", "uma", "em", "são", "mais", "ao", "foi", "pelo", "você"},
 }
 
 _LANGUAGE = {word: lang for lang, common in COMMON_WORDS.items() for word in common}
@@ -130,6 +136,11 @@ def _start_words(model: Classifier, texts: list[np.ndarray], toxic: np.ndarray)
     model.out[:] = np.abs(model.out)
 
 
+def teaches(texts: int) -> np.ndarray:
+    """Which of the texts given to ``train`` teach the filters."""
+    return np.arange(texts) % 4 != 3
+
+
 def train(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray | None = None, epochs: int = 3,
           rate: float = 0.01, seed: int = 0) -> Classifier:
     """Fit a classifier: three quarters of the texts teach the filters, the rest set the cuts.
@@ -141,7 +152,7 @@ def train(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray | None
     toxic = np.asarray(toxic, np.int64)
     words = [text_words(t) for t in texts]
     hashes = [word_hashes(w) for w in words]
-    taught = np.arange(len(texts)) % 4 != 3
+    taught = teaches(len(texts))
     seen, in_texts = np.unique(np.concatenate([np.unique(h) for h, t in zip(hashes, taught) if t] or [_EMPTY]), return_counts=True)
     model, rng = Classifier.new(seen[in_texts >= LEAST_TEXTS], seed), np.random.default_rng(seed)
     if len(set(toxic.tolist())) < 2:
@@ -189,24 +200,58 @@ def train(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray | None
 
 def _best_cut(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
     """The cut with the best F1, in the middle of the gap around it."""
-    order = np.argsort(-logits)
-    hits = np.cumsum((toxic * weights)[order])
-    f1 = 2 * hits / (np.cumsum(weights[order]) + hits[-1])
+    levels, place = np.unique(-logits, return_inverse=True)
+    hits = np.cumsum(np.bincount(place, toxic * weights))
+    f1 = 2 * hits / (np.cumsum(np.bincount(place, weights)) + hits[-1])
     best = int(f1.argmax())
-    below = logits[order[best + 1]] if best + 1 < len(order) else logits[order[best]] - 1
-    return float((logits[order[best]] + below) / 2)
+    below = -levels[best + 1] if best + 1 < len(levels) else -levels[best] - 1
+    return float((below - levels[best]) / 2)
 
 
 def _set_cuts(model: Classifier, logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray, langs: np.ndarray,
-              least: int = 20) -> None:
-    """One cut for all texts, and one for each language with ``least`` toxic texts or more."""
+              counts: np.ndarray | None = None) -> None:
+    """One cut for all texts, and one for each language with ``LEAST_TOXIC`` toxic texts or more.
+
+    ``counts`` says how many texts an entry is made of, one if it isn't given.
+    """
+    counts = np.ones(len(logits)) if counts is None else counts
     model.cuts[""] = _best_cut(logits, toxic, weights) if toxic.any() else 0.0
     for lang in COMMON_WORDS:
         own = langs == lang
-        if toxic[own].sum() >= least:
+        if (toxic * counts)[own].sum() >= LEAST_TOXIC:
             model.cuts[lang] = _best_cut(logits[own], toxic[own], weights[own])
 
 
+def calibrate(model: Classifier, docs: DataFrame, labels: DataFrame, taught: pd.Series, id_col: str = "doc_id",
+              text_col: str = "text", label_col: str = "toxic") -> None:
+    """Set the cuts of ``model`` anew on all labelled texts but those of the ``taught`` ids.
+
+    Texts of either label weigh as much as all that have it, taught ones included.  The driver gets
+    a bounded table of counts.  Without a toxic text among them the cuts stay as they are.
+    """
+    @F.pandas_udf("lang string, step int")
+    def place(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [text_words(t) for t in texts[at:at + TEXTS_AT_ONCE]]
+            steps = np.clip(np.rint(model.logits([model.rows(word_hashes(w)) for w in words]) / STEP), -LAST_STEP, LAST_STEP)
+            found += zip(map(language_of, words), steps.astype(int))
+        return pd.DataFrame(found, columns=["lang", "step"])
+
+    known = labels.where(f"{label_col} IS NOT NULL").select(id_col, F.col(label_col).cast("int").alias("label")).distinct()
+    used = docs.sparkSession.createDataFrame([(i,) for i in taught.tolist()], docs.select(id_col).schema)
+    # As many ids as the sample has at most.
+    rest = known.join(F.broadcast(used), id_col, "left_anti")
+    seen = (docs.select(id_col, text_col).join(rest, id_col).select("label", place(text_col).alias("at"))
+            .groupBy("label", "at.lang", "at.step").agg(F.count("*").alias("n")).toPandas())
+    if not seen["label"].any():
+        return
+    every = known.groupBy("label").count().toPandas().set_index("label")["count"]
+    stands_for = seen["label"].map(every / seen.groupby("label")["n"].sum())
+    _set_cuts(model, seen["step"].to_numpy() * STEP, seen["label"].to_numpy(), (seen["n"] * stands_for).to_numpy(float),
+              seen["lang"].to_numpy(), seen["n"].to_numpy())
+
+
 def sample(docs: DataFrame, labels: DataFrame, each: int = 2500, id_col: str = "doc_id", text_col: str = "text",
            label_col: str = "toxic") -> pd.DataFrame:
     """Labelled texts to learn from: up to ``each`` of either label, chosen by a hash of the id.
