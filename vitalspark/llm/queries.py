@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitalspark.llm import (bpe, exact_dedup, language, line_dedup, mixing, near_dedup, secret_scan,
                             sharding, toxicity, vector_dedup)
 from vitalspark.llm.repeated_passages import remove_repeated_passages
-from vitalspark.llm.scratch import scratch_path
+from vitalspark.llm.scratch import saved, scratch_path
 
 EXACT_DUPLICATES_SQL = pathlib.Path(__file__).with_name("exact_dedup.sql").read_text()
 
@@ -103,8 +103,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(share(3) == 1, F.lit(False))
     known = toxicity.sample(docs, labels.where(~held_out))
     model = toxicity.train(known["text"].tolist(), known["toxic"].to_numpy(), known["weight"].to_numpy())
-    toxicity.calibrate(model, docs, labels.where(~held_out), known["doc_id"][toxicity.teaches(len(known))])
-    return (toxicity.score(docs.select("doc_id", "text"), model)
+    # Whole texts are judged once and stay where they are; labels meet only the figures.
+    judged = saved(toxicity.judge(docs.select("doc_id", "text"), model).drop("text"), "judged")
+    toxicity.calibrate(model, judged, labels.where(~held_out), known["doc_id"][toxicity.teaches(len(known))])
+    return (toxicity.scored(judged, model)
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("toxic").alias("predicted")))
 
 

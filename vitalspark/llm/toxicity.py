@@ -9,7 +9,6 @@ did not learn from, and scores are shifted so that it is the same number everywh
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.llm.names import unused
+
 LEAST_TEXTS = 3
 DEPTH = 12
 FILTERS = 8
@@ -43,6 +44,7 @@ COMMON_WORDS = {
 }
 
 _LANGUAGE = {word: lang for lang, common in COMMON_WORDS.items() for word in common}
+_AT_CUT = float(np.log(THRESHOLD / (1 - THRESHOLD)))
 _EMPTY = np.zeros(WIDTHS[-1] - 1, np.int64)
 
 
@@ -116,11 +118,16 @@ class Classifier:
     def logits(self, texts: list[np.ndarray]) -> np.ndarray:
         return np.maximum(self.pool(texts), 0) @ self.out + self.shift
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Between 0 and 1; the language's cut lies at ``THRESHOLD``.  Works for empty texts too."""
+    def judge(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The language and the logit of each text; works for empty texts too."""
         found = [text_words(t) for t in texts]
-        cuts = np.array([self.cuts.get(language_of(w), self.cuts.get("", 0.0)) for w in found])
-        return _sigmoid(self.logits([self.rows(word_hashes(w)) for w in found]) - cuts + np.log(THRESHOLD / (1 - THRESHOLD)))
+        return [language_of(w) for w in found], self.logits([self.rows(word_hashes(w)) for w in found])
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """Between 0 and 1; the language's cut lies at ``THRESHOLD``."""
+        langs, logits = self.judge(texts)
+        cuts = np.array([self.cuts.get(lang, self.cuts.get("", 0.0)) for lang in langs])
+        return _sigmoid(logits - cuts + _AT_CUT)
 
 
 def _start_words(model: Classifier, texts: list[np.ndarray], toxic: np.ndarray) -> None:
@@ -222,28 +229,35 @@ def _set_cuts(model: Classifier, logits: np.ndarray, toxic: np.ndarray, weights:
             model.cuts[lang] = _best_cut(logits[own], toxic[own], weights[own])
 
 
-def calibrate(model: Classifier, docs: DataFrame, labels: DataFrame, taught: pd.Series, id_col: str = "doc_id",
-              text_col: str = "text", label_col: str = "toxic") -> None:
-    """Set the cuts of ``model`` anew on all labelled texts but those of the ``taught`` ids.
-
-    Texts of either label weigh as much as all that have it, taught ones included.  The driver gets
-    a bounded table of counts.  Without a toxic text among them the cuts stay as they are.
-    """
-    @F.pandas_udf("lang string, step int")
+def judge(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
+    """Add ``toxicity_lang`` and ``toxicity_logit``, from which ``scored`` makes scores, to every row from its whole text."""
+    @F.pandas_udf("lang string, logit double")
     def place(texts: pd.Series) -> pd.DataFrame:
         found = []
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            words = [text_words(t) for t in texts[at:at + TEXTS_AT_ONCE]]
-            steps = np.clip(np.rint(model.logits([model.rows(word_hashes(w)) for w in words]) / STEP), -LAST_STEP, LAST_STEP)
-            found += zip(map(language_of, words), steps.astype(int))
-        return pd.DataFrame(found, columns=["lang", "step"])
+            found += zip(*model.judge(texts[at:at + TEXTS_AT_ONCE].tolist()))
+        return pd.DataFrame(found, columns=["lang", "logit"])
 
+    own = docs.drop("toxicity_lang", "toxicity_logit")
+    judged = unused(own, "_judged")
+    return (own.withColumn(judged, place(text_col))
+            .select(*own.columns, F.col(f"{judged}.lang").alias("toxicity_lang"), F.col(f"{judged}.logit").alias("toxicity_logit")))
+
+
+def calibrate(model: Classifier, judged: DataFrame, labels: DataFrame, taught: pd.Series, id_col: str = "doc_id",
+              label_col: str = "toxic") -> None:
+    """Set the cuts of ``model`` anew on all labelled rows of ``judged`` but those of the ``taught`` ids.
+
+    Texts of either label weigh as much as all that have it, taught ones included.  The driver gets
+    a bounded table of counts.  Without a toxic text among them the cuts stay as they are.
+    """
     known = labels.where(f"{label_col} IS NOT NULL").select(id_col, F.col(label_col).cast("int").alias("label")).distinct()
-    used = docs.sparkSession.createDataFrame([(i,) for i in taught.tolist()], docs.select(id_col).schema)
+    used = judged.sparkSession.createDataFrame([(i,) for i in taught.tolist()], judged.select(id_col).schema)
+    step = F.greatest(F.lit(-LAST_STEP), F.least(F.lit(LAST_STEP), F.rint(F.col("toxicity_logit") / STEP))).cast("int")
     # As many ids as the sample has at most.
     rest = known.join(F.broadcast(used), id_col, "left_anti")
-    seen = (docs.select(id_col, text_col).join(rest, id_col).select("label", place(text_col).alias("at"))
-            .groupBy("label", "at.lang", "at.step").agg(F.count("*").alias("n")).toPandas())
+    seen = (judged.select(id_col, F.col("toxicity_lang").alias("lang"), step.alias("step")).join(rest, id_col)
+            .groupBy("label", "lang", "step").agg(F.count("*").alias("n")).toPandas())
     if not seen["label"].any():
         return
     every = known.groupBy("label").count().toPandas().set_index("label")["count"]
@@ -268,16 +282,19 @@ def sample(docs: DataFrame, labels: DataFrame, each: int = 2500, id_col: str = "
             .toPandas().sort_values([id_col, text_col], ignore_index=True))
 
 
+def scored(judged: DataFrame, model: Classifier) -> DataFrame:
+    """``toxicity`` and ``toxic`` in place of what ``judge`` added."""
+    cut = F.lit(model.cuts.get("", 0.0))
+    for lang, own in model.cuts.items():
+        cut = F.when(F.col("toxicity_lang") == lang, F.lit(own)).otherwise(cut)
+    return (judged.drop("toxicity", "toxic").withColumn("toxicity", 1 / (1 + F.exp(cut - F.col("toxicity_logit") - _AT_CUT)))
+            .withColumn("toxic", (F.col("toxicity") >= THRESHOLD).cast("int")).drop("toxicity_lang", "toxicity_logit"))
+
+
 def score(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic`` (1 from ``THRESHOLD`` on) to every row, from its whole text.
 
-    Missing and empty texts get the score of a text without words.  Columns of these names are replaced.
+    Missing and empty texts get the score of a text without words.  Repeated rows get the same
+    score.  Columns of these names are replaced.
     """
-    @F.pandas_udf("double")
-    def judge(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            parts = [model.scores(batch[at:at + TEXTS_AT_ONCE].tolist()) for at in range(0, len(batch), TEXTS_AT_ONCE)]
-            yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
-
-    return (docs.drop("toxicity", "toxic").withColumn("toxicity", judge(text_col))
-            .withColumn("toxic", (F.col("toxicity") >= THRESHOLD).cast("int")))
+    return scored(judge(docs, model, text_col), model)
