@@ -84,3 +84,22 @@ def test_stopped_stream_goes_on_without_losing_or_repeating_files(spark):
     arrive(2, ("2026-01-06", "Lunch", 70.0), ("x", "Lunch", 1.0))
     assert run(schema) == {5: (names[0], 110, 2), 6: (names[2], 70, 1)} == run(schema)
     assert {r["export_file"]: r["bad_dates"] for r in rejected_rows(spark, state).collect()} == {names[0]: 1, names[2]: 1}
+
+
+def test_backlog_of_many_small_exports_is_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, state = os.path.join(root, "arrivals"), os.path.join(root, "state")
+    names = [f"/e/subject_id=1/myfitnesspal/{i:02}.csv" for i in range(60)]
+    listing = spark.createDataFrame([(n, 1, "meals", dt.datetime(2026, 1, 1, 0, i), 1, HEADER) for i, n in enumerate(names)],
+                                    "path string, subject_id bigint, source string, mtime timestamp_ntz, size_bytes bigint, header string")
+    meals = spark.createDataFrame([(1, n, "2026-01-05", "Lunch", float(i)) for i, n in enumerate(names)],
+                                  "subject_id bigint, export_file string, date string, meal string, calories double")
+    meals = meals.withColumns({n: F.lit(1.0) for n in NUTRIENTS})
+    meals.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(source)
+    query = start_meal_stream(spark, source, meals.schema, listing, state)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(os.listdir(os.path.join(state, "table", "batches"))) == 1
+    assert [(r["source_file"], r["calories"]) for r in maintained_table(spark, state).collect()] == [(names[59], 59)]

@@ -39,6 +39,8 @@ _SUMS = ("calories_exact", *NUTRIENTS, "meal_count")
 
 
 BUCKETS = 64
+# Exports are small, and a batch has a cost of its own: counted in files, a backlog would take thousands of batches.
+BATCH_BYTES = 1 << 30
 
 
 def bucket_of(subject) -> Column:
@@ -134,8 +136,11 @@ def maintained_view(state: DataFrame) -> DataFrame:
 
 
 def start_meal_stream(spark: SparkSession, source_dir: str, schema, export_files: DataFrame,
-                      folder: str, max_files_per_trigger: int = 50):
-    """Start the stream; ``folder`` holds the table versions, rejects and checkpoint."""
+                      folder: str, max_files_per_trigger: int | None = None):
+    """Start the stream; ``folder`` holds the table versions, rejects and checkpoint.
+
+    A micro-batch takes up to ``BATCH_BYTES`` of new files, or ``max_files_per_trigger`` files if given.
+    """
     files = qualifying_meal_files(export_files)
     table_dir = os.path.join(folder, "table")
     rejects_dir = os.path.join(folder, "rejects")
@@ -153,12 +158,13 @@ def start_meal_stream(spark: SparkSession, source_dir: str, schema, export_files
         paths = _latest_bucket_paths(session, table_dir, below=batch_id, buckets=touched)
         current = session.read.parquet(*paths) if paths else None
         merged = merge_file_days(current, incoming.drop("bucket"))
-        write_table(merged.withColumn("bucket", bucket_of(F.col("subject_id"))),
+        # Rebalanced, so that a bucket is one file, or a few if it is large, not one from every task.
+        write_table(merged.withColumn("bucket", bucket_of(F.col("subject_id"))).hint("rebalance", "bucket"),
                     os.path.join(table_dir, "batches", f"batch={batch_id}"),
                     ("subject_id", "date"), partition_by=("bucket",))
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(schema).option(*limit).parquet(source_dir)
     return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", os.path.join(folder, "checkpoint")).start())
 
