@@ -1,6 +1,7 @@
 """Whole jobs checked against their parts: the refresh and the CSV download."""
 
 import csv
+import datetime as dt
 import io
 import os
 import tempfile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from paths import folder
 from vitalspark.operators import analytics as an
 from vitalspark.operators import load_checks, loads
-from vitalspark.plans import export, refresh, refresh_run
+from vitalspark.plans import catalog, export, refresh, refresh_run
 from vitalspark.tables import Tables
 
 LOAD_TS = "2026-03-01 00:00:00"
@@ -121,3 +122,20 @@ def test_health_export_round_trips_daily_rows_and_average(spark):
     first = min(days, key=lambda p: p["date"])
     row = mine.where(F.col("date") == first["date"]).first()
     assert int(first["net_calories"].split(".")[0]) == row["net_calories"]
+
+
+def test_health_export_returns_the_written_lines_without_listing_the_downloads(spark):
+    like, tables = Tables(spark, folder("sf0.001")), scratch()
+    rows = {"nutrition_store": [{"subject_id": i, "date": dt.date(2026, 1, 1), "calories": 100 * i} for i in range(1, 21)],
+            "lab_store": [{"subject_id": 1, "test_date": dt.date(2026, 1, 2), "panel_name": "LIPIDS", "test_name": "HDL",
+                           "notes": "first line\nsecond line"}],
+            "activity_store": [], "body_store": []}
+    for name, values in rows.items():
+        spark.createDataFrame(values, like(name).schema).coalesce(1).write.parquet(f"{tables}/{name}.parquet")
+    lines = catalog.health_export(spark, tables)
+    files = lines.inputFiles()
+    assert len(files) < 20
+    written = spark.read.text(files[0].split("_lines/")[0])
+    pairs = lambda df: sorted((r["subject_id"], r["value"]) for r in df.collect())
+    assert pairs(lines) == pairs(written)
+    assert {r["subject_id"] for r in lines.collect()} == set(range(1, 21))
