@@ -91,6 +91,29 @@ def test_csv_scan_reads_listed_files_of_one_vendor(spark):
     assert exports.csv_scan(spark, root, listing.limit(0), "workouts").count() == 0
 
 
+def test_csv_scan_joins_files_not_lines_and_splits_a_line_once(spark):
+    root = scratch()
+    write(os.path.join(root, "subject_id=1", "garmin", "a.csv"), "Activity Type,Date,Calories\n" + "Run,2026-01-05,300\n" * 50)
+    rows = exports.csv_scan(spark, root, exports.list_export_files(spark, root), "workouts")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join Inner", 1)
+    assert above.count("from_csv(") <= 2 and "from_csv(" not in below and "explode(" in above
+    assert rows.count() == 50
+
+
+def test_csv_scan_reads_large_files_line_by_line(spark, monkeypatch):
+    root = scratch()
+    header = "Activity Type,Date,Calories"
+    write(os.path.join(root, "subject_id=1", "garmin", "small.csv"), f"\ufeff{header}\r\nRun,2026-01-05,\"1,200\"\r\n\r\n{header}\r\n")
+    write(os.path.join(root, "subject_id=2", "garmin", "large.csv"), f"\ufeff{header}\n" + "Vélo,2026-01-06,5\n\n" * 100 + header)
+    listing = exports.list_export_files(spark, root)
+    scan = lambda: sorted(tuple(r) for r in exports.csv_scan(spark, root, listing, "workouts").drop("time", "steps", "distance").collect())
+    whole = scan()
+    assert [r[1:] for r in whole].count((2, "Vélo", "2026-01-06", "5")) == 100 and len(whole) == 101
+    monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 500)
+    assert scan() == whole
+
+
 def test_number_text_is_the_shortest_decimal(spark):
     from vitalspark.functions.labtext import number_text
     cases = {0.12345678901234: "0.12345678901234", 1e-12: "0.000000000001", 1e30: "1" + "0" * 30 + ".0",
